@@ -95,11 +95,15 @@ def series_long(landing: Landing) -> DataFrame:
     return to_long(current_wide(landing)).select(*SERIES_COLUMNS)
 
 
-def series_long_versioned(lines: DataFrame) -> DataFrame:
-    """Long rows of ``lines`` with the version that produced each row kept alongside."""
-    wide = lines.select(
-        *[c for c in lines.columns if c not in MEASURE_NAMES], *parsed_measures(lines)
-    )
-    return to_long(wide, extra=tuple(VERSION) + ("listed_at",)).select(
-        *SERIES_COLUMNS, *VERSION, "listed_at"
+def versioned_series(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Long rows of the newest line per key in ``lines``, with the producing version kept.
+
+    ``keys`` default to (feed, period); pass extra grouping columns (a batch
+    day) to keep one newest line per key and batch.
+    """
+    current = current_lines(lines, keys)
+    wide = current.select(
+        *[c for c in current.columns if c not in MEASURE_NAMES], *parsed_measures(current)
     )
+    extra = tuple(c for c in [*VERSION, "listed_at", *(keys or [])] if c in wide.columns and c not in SERIES_COLUMNS)
+    return to_long(wide, extra=extra).select(*SERIES_COLUMNS, *[c for c in extra if c not in FEED_KEYS])
