@@ -87,8 +87,10 @@ def price_leader_changes(series: DataFrame) -> DataFrame:
     Ties go to the smaller city name (by code point), then the smaller code.
     The pick is a ``min`` over ``(-mean, name, code)``, which combines map-side.
     """
-    yearly = yearly_mean_price(series, SALE).withColumn("market", F.lit(SALE)).unionByName(
-        yearly_mean_price(series, RENT).withColumn("market", F.lit(RENT))
+    yearly = (
+        _total(series)
+        .groupBy("market", "city_code", "city_name", F.year("period").alias("yr"))
+        .agg(F.avg("price_m2").alias("avg_price_m2"))
     )
     best = yearly.groupBy("market", "yr").agg(
         F.min(
@@ -136,20 +138,20 @@ def city_trend_comovement(series: DataFrame, ref: str = "sp") -> DataFrame:
         "market", "period", F.col("price_m2").alias("ref_price")
     )
     pairs = rows.where(F.col("city_code") != F.lit(ref)).join(
-        F.broadcast(reference), ["market", "period"], "inner"
+        F.broadcast(reference), ["market", "period"], "left"
     )
+    matched = F.col("ref_price").isNotNull()
     stats = pairs.groupBy("market", "city_code").agg(
-        F.count(F.lit(1)).alias("n_months"),
+        F.count("ref_price").alias("n_months"),
         F.covar_samp("price_m2", "ref_price").alias("_cov"),
-        F.stddev_samp("price_m2").alias("_sx"),
+        F.stddev_samp(F.when(matched, F.col("price_m2"))).alias("_sx"),
         F.stddev_samp("ref_price").alias("_sy"),
     )
     corr = F.when(F.col("n_months") >= 3, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
-    others = rows.where(F.col("city_code") != F.lit(ref)).select("market", "city_code").distinct()
-    return others.join(stats, ["market", "city_code"], "left").select(
+    return stats.select(
         "market",
         "city_code",
-        F.coalesce(F.col("n_months"), F.lit(0)).cast("bigint").alias("n_months"),
+        "n_months",
         F.when(F.col("_sx") > 0, F.when(F.col("_sy") > 0, corr)).alias("corr"),
     )
 

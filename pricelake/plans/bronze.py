@@ -32,19 +32,20 @@ def pos_col(name: str) -> str:
     return f"pos_{name}"
 
 
-def header_lines(landing: Landing) -> DataFrame:
+def header_lines(landing: Landing, info: DataFrame | None = None) -> DataFrame:
     """Line 1 of every file version that belongs to a feed, with the file's settings."""
     first = landing.feed_lines.where(F.col("line_no") == 1).select("delivery_id", "line").distinct()
-    return first.join(file_info(landing).select(*FILE_COLUMNS), "delivery_id", "inner")
+    info = file_info(landing).select(*FILE_COLUMNS) if info is None else info
+    return first.join(info, "delivery_id", "inner")
 
 
-def header_fields(landing: Landing, exact: bool = False) -> DataFrame:
+def header_fields(landing: Landing, exact: bool = False, info: DataFrame | None = None) -> DataFrame:
     """One row per header field: delivery_id, position (1-based), header, stored_name.
 
     ``exact`` selects the strict renamer (publisher's exact spellings only)
     instead of the harmonising matcher.
     """
-    fields = header_lines(landing).select(
+    fields = header_lines(landing, info).select(
         "delivery_id",
         "feed_id",
         "market",
@@ -66,7 +67,8 @@ def file_layout(landing: Landing) -> DataFrame:
     ``duplicated`` and ``unknown`` describe the header against the contract
     of the feed's market.
     """
-    fields = header_fields(landing)
+    info = file_info(landing).select(*FILE_COLUMNS)
+    fields = header_fields(landing, info=info)
     aggs: list[Column] = [F.count(F.lit(1)).cast("int").alias("n_fields")]
     for name in STORED_COLUMNS:
         hit = F.col("stored_name") == F.lit(name)
@@ -83,7 +85,6 @@ def file_layout(landing: Landing) -> DataFrame:
         ).alias("unknown_fields")
     )
     grouped = fields.groupBy("delivery_id").agg(*aggs)
-    info = file_info(landing).select(*FILE_COLUMNS)
     layout = grouped.join(info, "delivery_id", "inner")
 
     rent = F.col("market") == F.lit(RENT)
