@@ -5,14 +5,30 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.contracts import RENT, SALE
 
 from pricelake.plans import analytics as A
 from pricelake.plans.series import series_long as build_series_long
 from pricelake.sources.landing import Landing
 
 
-def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_series_long(Landing.read(spark, tables_dir))
+def _series(spark: SparkSession, tables_dir: str, market: str | None = None) -> DataFrame:
+    """The long series; with ``market``, feeds of other markets are dropped before any parsing.
+
+    (The display-name normalisation is not deterministic in Catalyst's
+    sense, so a later market filter would not be pushed below it.)
+    """
+    landing = Landing.read(spark, tables_dir)
+    if market is not None:
+        landing = Landing(
+            landing.feeds.where(F.col("market") == F.lit(market)),
+            landing.deliveries,
+            landing.feed_lines,
+            landing.load_manifest,
+        )
+    return build_series_long(landing)
 
 
 def series_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,27 +38,27 @@ def series_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_price_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sale price per m2 by city and year (the sale chart)."""
-    return A.sale_price_by_year(_series(spark, tables_dir))
+    return A.sale_price_by_year(_series(spark, tables_dir, SALE))
 
 
 def rent_price_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rent price per m2 by city and year (the rent chart)."""
-    return A.rent_price_by_year(_series(spark, tables_dir))
+    return A.rent_price_by_year(_series(spark, tables_dir, RENT))
 
 
 def sale_price_by_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sale price per m2 for one to four bedrooms, by city and year."""
-    return A.sale_price_by_bedrooms(_series(spark, tables_dir))
+    return A.sale_price_by_bedrooms(_series(spark, tables_dir, SALE))
 
 
 def rent_price_by_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rent price per m2 for one to four bedrooms, by city and year."""
-    return A.rent_price_by_bedrooms(_series(spark, tables_dir))
+    return A.rent_price_by_bedrooms(_series(spark, tables_dir, RENT))
 
 
 def annual_change_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean of the published 12-month sale price change, by city."""
-    return A.annual_change_by_city(_series(spark, tables_dir))
+    return A.annual_change_by_city(_series(spark, tables_dir, SALE))
 
 
 def price_leader_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
