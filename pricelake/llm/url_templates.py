@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.storage import stored
+from pricelake.session import new_run_dir
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://``, A-Z in lower case; empty without one."""
@@ -47,6 +50,7 @@ def judge_urls(
     and are judged like others.  Repeated rows are kept.  Only ``key`` and ``url`` are read.  Branches without
     labelled urls get the overall share.
     """
+    folder = new_run_dir(pages.sparkSession, "url-templates")
     blocks = [r for r, verdict in rules.items() if verdict == "block"]
     parsed = pages.select(pages[key].alias("id"), host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -66,7 +70,8 @@ def judge_urls(
             .select("host", "template", "part", F.lit(True).alias("named"))
         )
         step = F.when(F.col("part").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("named"), F.col("part")).otherwise("*")))
-        counted = at.join(named, ["host", "template", "part"], "left").withColumn("template", F.concat("template", step)).drop("part", "named")
+        deeper = at.join(named, ["host", "template", "part"], "left").withColumn("template", F.concat("template", step))
+        counted = stored(deeper.drop("part", "named"), f"{folder}/level-{level}")
 
     parent = F.regexp_replace("template", "/[^/]*((?:/[*])*)$", "$1")  # the last named segment goes
     branches = counted.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).withColumn("parent", parent)
