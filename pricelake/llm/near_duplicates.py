@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected_components
 from pricelake.llm.shingles import U64, mixed, shingle_sets
+from pricelake.llm.storage import stored
 from pricelake.session import new_run_dir
 
 BANDS, ROWS = 20, 7
@@ -106,14 +107,9 @@ def near_duplicates(
     link with nothing.  Rows that share a ``doc_id`` count as one document with several texts.  Rows with a null
     ``doc_id`` link with nothing and have a null component; they are kept.  Only ``key`` and ``text`` are read.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
+    folder = new_run_dir(docs.sparkSession, "near-duplicates")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    signed = stored(signatures(docs, key, text, words), "signatures")
+    signed = stored(signatures(docs, key, text, words), f"{folder}/signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     members = usable.select(F.col("doc_id").alias("a"), "digest", "n_shingles").join(classes, ["digest", "n_shingles"])
@@ -132,7 +128,7 @@ def near_duplicates(
     )
 
     stars = shared.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links = stored(_confirmed(stars, texts, words, percent), "star-links")
+    links = stored(_confirmed(stars, texts, words, percent), f"{folder}/star-links")
 
     tied = connected_components(links)
     sketches = chosen.select("id", "n_shingles", "sketch")
@@ -143,7 +139,7 @@ def near_duplicates(
     mixed_buckets = (
         placed.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main != other")
     )
-    open_entries = stored(placed.join(mixed_buckets.select("bucket", "main"), "bucket").join(sketches, "id"), "open")
+    open_entries = stored(placed.join(mixed_buckets.select("bucket", "main"), "bucket").join(sketches, "id"), f"{folder}/open")
     x, y = open_entries.where("component != main").alias("x"), open_entries.alias("y")
     similar = (
         (F.col("x.component") != F.col("y.component"))
@@ -155,7 +151,7 @@ def near_duplicates(
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
-    more = stored(_confirmed(across, texts, words, percent), "cross-links")
+    more = stored(_confirmed(across, texts, words, percent), f"{folder}/cross-links")
 
     components = connected_components(same_set.union(links).union(more))
     found = signed.join(components, signed.doc_id == components.node, "left")
