@@ -120,11 +120,13 @@ def near_duplicates(
     keyed = entries.select("id", "copies", F.xxhash64("band", "value").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("copies", -F.col("id"))).alias("most")).where("n > 1")
     shared = stored(
-        keyed.join(buckets.select("bucket", (-F.col("most")["col2"]).alias("hub")), "bucket").select("bucket", "id", "hub"), "buckets"
+        keyed.join(buckets.select("bucket", (-F.col("most")["col2"]).alias("hub")), "bucket").select("bucket", "id", "hub"),
+        f"{folder}/buckets",
     )
     compared = shared.select("id").distinct()
     texts = stored(
-        docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(compared, "id", "left_semi"), "texts"
+        docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(compared, "id", "left_semi"),
+        f"{folder}/texts",
     )
 
     stars = shared.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
