@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 #: How byte-level tokenizers cut text into words when their file states no pattern.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Chunks remembered per Python worker (about 60 MB); beyond it the memory starts anew.
-CHUNKS_REMEMBERED = 1 << 18
+#: Chunks remembered per Python worker (about 100 MB).  Beyond it a new memory starts, and the one before
+#: stays to be looked up until the new one is full.
+CHUNKS_REMEMBERED = 1 << 19
 #: Below this character every Unicode version agrees on letters, case and composition.
 LATIN_END = "ɐ"
 
@@ -66,6 +67,7 @@ class TextEncoder(dict):
         self.lower = config["normalizer"] is not None
         self.words = regex.compile(pattern).findall
         self.of_piece: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as empty."""
@@ -80,13 +82,13 @@ class TextEncoder(dict):
             return self._ids(text)
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.keeps_space:
-            if not chunk or chunk[0].isspace():
+        ids = self.before.get(chunk)
+        if ids is None:
+            if self.keeps_space and (not chunk or chunk[0].isspace()):
                 raise _SpaceMatters
-            ids = self._ids(" " + chunk)
-        else:
-            ids = self._ids(chunk)
+            ids = self._ids(" " + chunk if self.keeps_space else chunk)
         if len(self) >= CHUNKS_REMEMBERED:
+            self.before = dict(self)
             self.clear()
         self[chunk] = ids
         return ids

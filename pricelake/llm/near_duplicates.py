@@ -28,8 +28,8 @@ from pricelake.session import new_run_dir
 
 BANDS, ROWS = 20, 7
 SKETCH_WORDS = 8  # of 64 bits
-#: The sketch's estimate may lie this far below the wanted similarity: over three times its spread.
-SKETCH_MARGIN = 0.11
+#: The sketch's estimate may lie this far below the wanted similarity: three times its spread.
+SKETCH_MARGIN = 0.09
 
 SIGNATURE = "doc_id long, n_shingles long, digest long, bands array<long>, sketch array<long>"
 
@@ -117,15 +117,15 @@ def near_duplicates(
 
     chosen = usable.withColumnRenamed("doc_id", "id").join(classes, ["digest", "n_shingles", "id"])
     entries = chosen.select("id", "n_shingles", "copies", "sketch", F.posexplode("bands").alias("band", "value"))
-    keyed = entries.select("id", "copies", F.xxhash64("band", "value").alias("bucket"))
+    keyed = entries.select("id", "copies", "band", F.xxhash64("band", "value").alias("bucket"))
     buckets = keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.max(F.struct("copies", -F.col("id"))).alias("most")).where("n > 1")
     shared = stored(
-        keyed.join(buckets.select("bucket", (-F.col("most")["col2"]).alias("hub")), "bucket").select("bucket", "id", "hub"),
+        keyed.join(buckets.select("bucket", (-F.col("most")["col2"]).alias("hub")), "bucket").select("bucket", "band", "id", "hub"),
         f"{folder}/buckets",
     )
     compared = shared.select("id").distinct()
     texts = stored(
-        docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(compared, "id", "left_semi"),
+        docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text")).join(compared.hint("merge"), "id", "left_semi"),
         f"{folder}/texts",
     )
 
@@ -133,9 +133,9 @@ def near_duplicates(
     links = stored(_confirmed(stars, texts, words, percent), f"{folder}/star-links")
 
     tied = connected_components(links)
-    sketches = chosen.select("id", "n_shingles", "sketch")
+    sketches = chosen.select("id", "n_shingles", "sketch", "bands")
     placed = (
-        shared.select("bucket", "id").join(tied.withColumnRenamed("node", "id"), "id", "left")
+        shared.select("bucket", "band", "id").join(tied.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     mixed_buckets = (
@@ -143,15 +143,17 @@ def near_duplicates(
     )
     open_entries = stored(placed.join(mixed_buckets.select("bucket", "main"), "bucket").join(sketches, "id"), f"{folder}/open")
     x, y = open_entries.where("component != main").alias("x"), open_entries.alias("y")
+    agreeing = F.zip_with("x.bands", "y.bands", lambda p, q: p == q)
     similar = (
         (F.col("x.component") != F.col("y.component"))
         & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
         & (sketched_similarity(F.col("x.sketch"), F.col("y.sketch")) >= percent / 100 - SKETCH_MARGIN)
+        # A pair is taken once: in the first band that it shares, and from one side.
+        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+        & (F.array_position(agreeing, True) == F.col("x.band") + 1)
     )
-    across = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & similar)
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
+    across = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & similar).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
     )
     more = stored(_confirmed(across, texts, words, percent), f"{folder}/cross-links")
 

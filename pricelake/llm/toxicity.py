@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from pricelake.session import new_run_dir
 
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 CHUNKS_REMEMBERED = 1 << 18
 BLOCK = 64
+#: Least log-likelihood ratio of a kept feature: by chance about one in ten million reaches it.
+LEAST_RATIO = 30.0
 #: Votes of this total weight are added for what is known without any feature.
 PRIOR_WEIGHT = 0.05
 
@@ -145,13 +147,15 @@ def score_toxicity(
     examples = spark.read.parquet(f"{folder}/examples")
 
     toxic, other = max(1, min(sizes.get(1, 0), examples_per_class)), max(1, min(sizes.get(0, 0), examples_per_class))
-    share = (F.col("t") + F.col("o")) / (toxic + other)
-    apart = F.abs(F.col("t") / toxic - F.col("o") / other) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / other) + 1e-12)
+    # Twice the log-likelihood ratio of a feature's counts against equal shares in both classes.
+    expected = (F.col("t") + F.col("o")) * toxic / (toxic + other)
+    part = lambda seen, mean: F.when(seen > 0, seen * F.log(seen / mean)).otherwise(0.0)
+    apart = 2 * (part(F.col("t"), expected) + part(F.col("o"), F.col("t") + F.col("o") - expected))
     features = [
         r["feature"]
         for r in examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")).withColumn("apart", apart)
-        .where("apart >= 4.5").orderBy(F.desc("apart"), "feature").limit(most_features).select("feature").collect()
+        .where(F.col("apart") >= LEAST_RATIO).orderBy(F.desc("apart"), "feature").limit(most_features).select("feature").collect()
     ]
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
