@@ -23,6 +23,8 @@ from pricelake.session import new_run_dir
 BEGINNINGS = (4, 5, 6, 7, 8)
 CHUNKS_REMEMBERED = 1 << 18
 BLOCK = 64
+#: Blocks looked at one by one; if more could matter, all are read in one go, which is faster.
+SINGLE_BLOCKS = 6
 #: Least log-likelihood ratio of a kept feature: by chance about one in ten million reaches it.
 LEAST_RATIO = 30.0
 #: Votes of this total weight are added for what is known without any feature.
@@ -89,16 +91,21 @@ class ExampleIndex:
         bound = value @ self.most[feature]
         blocks = self.most.shape[1]
         examples, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
+        order = np.argsort(-bound, kind="stable")
+        for turn, block in enumerate(order[: SINGLE_BLOCKS + 1]):
             if bound[block] <= 0 or len(cosines) == k and bound[block] < least - 1e-12:
                 break
-            score = np.zeros(BLOCK)
+            rest = turn == SINGLE_BLOCKS
+            first, last = (0, blocks) if rest else (block, block + 1)
+            score = np.zeros((last - first) * BLOCK)
             for f, v in zip(feature.tolist(), value.tolist()):
-                a, b = self.start[f * blocks + block], self.start[f * blocks + block + 1]
+                a, b = self.start[f * blocks + first], self.start[f * blocks + last]
                 if a < b:
-                    score[self.example[a:b] - block * BLOCK] += v * self.value[a:b]
+                    score[self.example[a:b] - first * BLOCK] += v * self.value[a:b]
+            if rest:  # the blocks before are among them
+                examples, cosines = examples[:0], cosines[:0]
             found = np.flatnonzero(score)
-            examples = np.concatenate((examples, found + block * BLOCK))
+            examples = np.concatenate((examples, found + first * BLOCK))
             cosines = np.concatenate((cosines, score[found]))
             best = np.lexsort((examples, -cosines))[:k]
             examples, cosines = examples[best], cosines[best]
