@@ -140,7 +140,7 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold sale rows numbered in calendar order of month, then city name, then code."""
     gold = _gold_sale(_landing(spark, tables_dir)).select("city_code", "Cidade", "datas", "period")
-    numbered = with_position(gold, [F.col("period"), F.col("Cidade"), F.col("city_code")])
+    numbered = with_position(gold, ["period", "Cidade", "city_code"])
     return numbered.select("pos", "city_code", "Cidade", "datas", "period")
 
 

@@ -15,26 +15,23 @@ def union_by_name(frames: list[DataFrame], allow_missing: bool = False) -> DataF
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: list[str], name: str = "pos") -> DataFrame:
     """Number rows 1..n in a total order without moving all rows into one task.
 
-    A global sort range-partitions the rows; each partition is numbered
-    locally, and a partition's offset is the row count of the partitions
-    before it (one row per partition, so that table is tiny and broadcast).
+    Rows are numbered within each value of the first column, and the row counts
+    of the values before it are added (one row per value, so that table is
+    small).  Nulls come first.  Nothing depends on how a sort splits the rows.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    local = sorted_rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    )
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    first = order[0]
+    counts = df.groupBy(F.col(first).alias("_first")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(first).orderBy(*order[1:]))
     return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_off")
+        df.withColumn("_within", within)
+        .join(offsets, F.col(first).eqNullSafe(F.col("_first")))
+        .withColumn(name, (F.col("_before") + F.col("_within")).cast("bigint"))
+        .drop("_first", "_before", "_within")
     )
 
 

@@ -139,7 +139,9 @@ def checked_layout(layout: DataFrame) -> DataFrame:
         F.lit("; matched twice "),
         F.array_join("duplicated", ", "),
     )
-    return layout.withColumn("_check", F.when(bad, F.raise_error(message))).drop("_check")
+    # The check sits in a column that every result needs, so it can't be optimised away.
+    checked = F.when(bad, F.raise_error(message).cast("bigint")).otherwise(F.col("delivery_id"))
+    return layout.withColumn("delivery_id", checked)
 
 
 def field(fields: Column, name: str) -> Column:
