@@ -130,15 +130,15 @@ def decline_periods(series: DataFrame) -> DataFrame:
 def city_trend_comovement(series: DataFrame, ref: str = "sp") -> DataFrame:
     """Pearson correlation of each city's monthly Total price with the reference city's.
 
-    The reference series has one row per market and month, a size bounded by
-    the calendar, so it is broadcast to every task holding other cities.
+    The reference series has one row per market and month, so Spark can send it
+    to every task that holds other cities.
     """
     rows = _total(series).select("market", "city_code", "period", "price_m2")
     reference = rows.where(F.col("city_code") == F.lit(ref)).select(
         "market", "period", F.col("price_m2").alias("ref_price")
     )
     pairs = rows.where(F.col("city_code") != F.lit(ref)).join(
-        F.broadcast(reference), ["market", "period"], "left"
+        reference, ["market", "period"], "left"
     )
     matched = F.col("ref_price").isNotNull()
     stats = pairs.groupBy("market", "city_code").agg(
@@ -157,14 +157,13 @@ def city_trend_comovement(series: DataFrame, ref: str = "sp") -> DataFrame:
 
 
 def _sale_rent_pairs(series: DataFrame) -> DataFrame:
-    priced = series.where(F.col("price_m2").isNotNull())
-    sale = priced.where(F.col("market") == F.lit(SALE)).select(
-        "city_code", "period", "segment", F.col("price_m2").alias("sale_m2")
-    )
-    rent = priced.where(F.col("market") == F.lit(RENT)).select(
-        "city_code", "period", "segment", F.col("price_m2").alias("rent_m2"), "monthly_rate"
-    )
-    return sale.join(rent, ["city_code", "period", "segment"], "inner")
+    """Months with a sale and a rent price, side by side; a city has one feed per market."""
+    sale, rent = F.col("market") == F.lit(SALE), F.col("market") == F.lit(RENT)
+    sides = [F.max(F.when(sale, F.col("price_m2"))).alias("sale_m2"), F.max(F.when(rent, F.col("price_m2"))).alias("rent_m2")]
+    if "monthly_rate" in series.columns:
+        sides.append(F.max(F.when(rent, F.col("monthly_rate"))).alias("monthly_rate"))
+    pairs = series.groupBy("city_code", "period", "segment").agg(*sides)
+    return pairs.where(F.col("sale_m2").isNotNull() & F.col("rent_m2").isNotNull())
 
 
 def sale_vs_rent(series: DataFrame) -> DataFrame:
@@ -362,37 +361,41 @@ def index_rechain(series: DataFrame) -> DataFrame:
     )
 
 
-def price_forecast(series: DataFrame, horizon: int = 12, history: int = 36) -> DataFrame:
+#: Months after which a price counts half as much in a forecast.
+FORECAST_HALF_LIFE = 24
+#: Pulls the trend of very short histories towards no change; hardly felt beyond a year of months.
+FORECAST_TREND_PRIOR = 12.0
+
+
+def price_forecast(series: DataFrame, horizon: int = 12, half_life: int = FORECAST_HALF_LIFE) -> DataFrame:
     """Next ``horizon`` months of each city's Total price per m2, per market.
 
-    Method: a log-linear trend fitted on the series' last ``history`` calendar
-    months (so old regimes do not dominate), extrapolated from the last
-    observed month.  Each series is fitted independently with mergeable
-    regression aggregates; the output has one row per city, market and
-    forecast month, with the fitted monthly growth and the number of months
-    used.  Series with fewer than three usable months get no forecast.
+    Method: a log-linear trend over the whole history, in which a month weighs half as much as one
+    ``half_life`` months later, extrapolated from the last observed month.  The fit is a handful of weighted
+    sums per series.  One row per city, market and forecast month, with the fitted monthly growth and the
+    number of months used.  Every series with a price above zero gets a forecast; a single month is carried on.
     """
     rows = _total(series).where(F.col("price_m2") > 0)
-    t = months_since_2008(F.col("period"))
+    keys = ["city_code", "city_name", "market"]
     last = rows.groupBy("city_code", "market").agg(F.max("period").alias("last_period"))
-    recent = rows.join(last, ["city_code", "market"]).where(
-        F.col("period") > F.add_months("last_period", -history)
-    )
-    fit = recent.groupBy("city_code", "city_name", "market", "last_period").agg(
-        F.count(F.lit(1)).alias("n_used"),
-        F.regr_slope(F.ln("price_m2"), t.cast("double")).alias("slope"),
-        F.regr_intercept(F.ln("price_m2"), t.cast("double")).alias("intercept"),
-    ).where((F.col("n_used") >= 3) & F.col("slope").isNotNull())
+    x = (months_since_2008(F.col("period")) - months_since_2008(F.col("last_period"))).cast("double")
+    weighted = rows.join(last, ["city_code", "market"]).select(
+        *keys, "last_period", x.alias("x"), F.ln("price_m2").alias("y"), F.pow(F.lit(0.5), -x / half_life).alias("w")
+    )
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    sums = weighted.groupBy(*keys, "last_period").agg(
+        F.count(F.lit(1)).alias("n_used"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
+    )
+    fit = sums.withColumn(
+        "slope", F.expr("sxy - sx * sy / sw") / (F.expr("sxx - sx * sx / sw") + FORECAST_TREND_PRIOR)
+    ).withColumn("level", F.expr("(sy - slope * sx) / sw"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    target = F.add_months("last_period", F.col("horizon"))
-    t_target = months_since_2008(target).cast("double")
     return ahead.select(
-        "city_code",
-        "city_name",
-        "market",
-        target.alias("period"),
+        *keys,
+        F.add_months("last_period", F.col("horizon")).alias("period"),
         "horizon",
-        F.exp(F.col("intercept") + F.col("slope") * t_target).alias("forecast_price_m2"),
+        F.exp(F.col("level") + F.col("slope") * F.col("horizon")).alias("forecast_price_m2"),
         ((F.exp(F.col("slope")) - 1) * 100).alias("monthly_growth_pct"),
         "n_used",
     )

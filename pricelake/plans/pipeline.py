@@ -1,10 +1,11 @@
 """The layered pipeline: landing -> bronze -> silver -> gold, and the load manifest.
 
 Every layer is written to a :class:`pricelake.sinks.Lake`.  Bronze is keyed
-by file version and line, so loading a file twice is never needed; silver
-and gold are partitioned by city so that a refresh replaces only the
-partitions of changed cities.  Silver is built from the stored bronze table,
-gold from the stored silver tables, as the jobs run one after another.
+by file version and line, so loading a file twice is never needed.  All layers
+lie in the same city buckets, so that a refresh reads and replaces only those of
+changed cities.  Silver is built from the stored bronze table, gold from the
+stored silver tables, as the jobs run one after another.  ``loaded_files`` lists
+the file versions that all layers hold.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from pricelake.plans.layers import (
     silver_schema,
 )
 from pricelake.plans.series import current_lines
-from pricelake.sinks import Lake
-from pricelake.sources.landing import Landing, feed_dimension
+from pricelake.sinks import CITY_BUCKET, Lake
+from pricelake.sources.landing import Landing, feed_dimension, unique_deliveries
 
 BRONZE = "bronze"
 QUARANTINE = "quarantine"
 MANIFEST = "load_manifest"
+LOADED_FILES = "loaded_files"
 BRONZE_FILE_COLUMNS = ("path", "modified_at", "listed_at", "city_code", "city_name", "market", "thousands_mark")
 GOLD_NAMES = {SALE: "sale", RENT: "rent"}
 
@@ -49,11 +51,16 @@ def bronze_with_files(landing: Landing, validate: bool = True) -> DataFrame:
 
 
 def write_bronze(lake: Lake, rows: DataFrame, mode: str = "overwrite") -> None:
-    lake.write(rows, BRONZE, mode=mode)
+    lake.write_by_city(rows, BRONZE, mode=mode)
 
 
-def read_bronze(lake: Lake) -> DataFrame:
-    return lake.read(BRONZE)
+def read_bronze(lake: Lake, buckets: list[int] | None = None) -> DataFrame:
+    """The bronze table, or only some city buckets of it."""
+    return _in_buckets(lake.read(BRONZE), buckets)
+
+
+def _in_buckets(table: DataFrame, buckets: list[int] | None) -> DataFrame:
+    return table if buckets is None else table.where(F.col(CITY_BUCKET).isin(buckets))
 
 
 def silver_from_bronze(bronze: DataFrame, market: str) -> DataFrame:
@@ -67,21 +74,21 @@ def quarantine_from_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose label does not parse, kept for inspection with their file and line."""
     lines = with_period(bronze, "data")
     return lines.where(F.col("period").isNull()).select(
-        "delivery_id", "feed_id", "line_no", F.lit("bad_label").alias("reason"), "data"
+        "delivery_id", "feed_id", "line_no", F.lit("bad_label").alias("reason"), "data", CITY_BUCKET
     )
 
 
+def write_quarantine(lake: Lake, bronze: DataFrame, replace_partitions: bool = False) -> None:
+    lake.write_by_city(quarantine_from_bronze(bronze), QUARANTINE, replace_partitions=replace_partitions)
+
+
 def write_silver(lake: Lake, rows: DataFrame, market: str, replace_partitions: bool = False) -> None:
-    lake.write(
-        rows.sortWithinPartitions("city_code", "period"),
-        silver_table(market),
-        partition_by=("city_code",),
-        replace_partitions=replace_partitions,
-    )
+    lake.write_by_city(rows, silver_table(market), replace_partitions=replace_partitions)
 
 
-def read_silver(lake: Lake, market: str) -> DataFrame:
-    return lake.read(silver_table(market), silver_schema(market)).select(*silver_columns(market))
+def read_silver(lake: Lake, market: str, buckets: list[int] | None = None) -> DataFrame:
+    stored = lake.read(silver_table(market), silver_schema(market).add(CITY_BUCKET, "integer"))
+    return _in_buckets(stored, buckets).select(*silver_columns(market))
 
 
 def city_names(landing: Landing, market: str) -> DataFrame:
@@ -90,16 +97,12 @@ def city_names(landing: Landing, market: str) -> DataFrame:
 
 
 def write_gold(lake: Lake, rows: DataFrame, market: str, replace_partitions: bool = False) -> None:
-    lake.write(
-        rows.sortWithinPartitions("city_code", "period"),
-        gold_table(market),
-        partition_by=("city_code",),
-        replace_partitions=replace_partitions,
-    )
+    lake.write_by_city(rows, gold_table(market), replace_partitions=replace_partitions)
 
 
-def read_gold(lake: Lake, market: str) -> DataFrame:
-    return lake.read(gold_table(market), gold_schema(market)).select(*gold_columns(market))
+def read_gold(lake: Lake, market: str, buckets: list[int] | None = None) -> DataFrame:
+    stored = lake.read(gold_table(market), gold_schema(market).add(CITY_BUCKET, "integer"))
+    return _in_buckets(stored, buckets).select(*gold_columns(market))
 
 
 def manifest_rows(landing: Landing) -> DataFrame:
@@ -109,16 +112,22 @@ def manifest_rows(landing: Landing) -> DataFrame:
     )
 
 
+def feed_files(landing: Landing) -> DataFrame:
+    """The file versions that belong to a feed: delivery_id, feed_id."""
+    return unique_deliveries(landing.deliveries).where(F.col("feed_id").isNotNull()).select("delivery_id", "feed_id")
+
+
 def build_all(lake: Lake, landing: Landing) -> None:
     """Rebuild bronze, both silver and both gold tables from the whole landing area."""
     write_bronze(lake, bronze_with_files(landing))
     bronze = read_bronze(lake)
-    lake.write(quarantine_from_bronze(bronze), QUARANTINE)
+    write_quarantine(lake, bronze)
     for market in MARKETS:
         silver_rows = silver_from_bronze(bronze, market)
         write_silver(lake, silver_rows, market)
         stored = read_silver(lake, market)
         write_gold(lake, gold_from_silver(stored, city_names(landing, market), market), market)
+    lake.write(feed_files(landing), LOADED_FILES)
     lake.write(manifest_rows(landing), MANIFEST)
 
 

@@ -8,15 +8,17 @@ for a (feed, month) comes from the file version with the greatest
 
 The choice is one ``max_by`` aggregation keyed by (feed, month): partial
 aggregation runs map-side, so the versions of a hot feed collapse before the
-shuffle, and exact copies of a line cannot change the winner.
+shuffle, and exact copies of a line cannot change the winner.  For the long
+series only the asked measures are bound, and they are parsed first, so the
+aggregation holds plain numbers and hashes its keys instead of sorting lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.contracts import FAMILIES, MEASURE_NAMES, RENT, SEGMENTS
+from pricelake.contracts import DATA_COLUMN, FAMILIES, MEASURE_NAMES, RENT, SEGMENTS
 from pricelake.functions.labels import with_period
 from pricelake.functions.measures import cast_measure
 from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, file_layout, later_lines
@@ -29,6 +31,8 @@ SERIES_COLUMNS = [
     "index_level", "change_1m", "change_12m", "price_m2", "monthly_rate",
 ]
 SERIES_KEY = ["city_code", "market", "period", "segment"]
+MEASURES = tuple(f.key for f in FAMILIES)
+SEGMENT_VALUES = tuple(s for _, s, _ in SEGMENTS)
 
 
 def data_lines(landing: Landing, unique: bool = False, layout: DataFrame | None = None) -> DataFrame:
@@ -61,8 +65,13 @@ def parsed_measures(df: DataFrame, to: str = "double") -> list:
     return [cast_measure(F.col(n), F.col("thousands_mark"), to).alias(n) for n in MEASURE_NAMES]
 
 
-def to_long(wide: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Five rows per wide row, one per bedroom segment, measures under long names.
+def to_long(
+    wide: DataFrame,
+    extra: tuple[str, ...] = (),
+    measures: tuple[str, ...] = MEASURES,
+    segments: tuple[str, ...] = SEGMENT_VALUES,
+) -> DataFrame:
+    """One row per wide row and bedroom segment, measures under long names.
 
     ``wide`` holds parsed numeric measures under stored names and ``market``.
     Rows whose measures are all NULL stay.
@@ -70,8 +79,10 @@ def to_long(wide: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     rent = F.col("market") == F.lit(RENT)
     structs = []
     for suffix, segment, bedrooms in SEGMENTS:
+        if segment not in segments:
+            continue
         values = []
-        for fam in FAMILIES:
+        for fam in [f for f in FAMILIES if f.key in measures]:
             value = F.col(fam.stored_name(suffix)).cast("double")
             if fam.rent_only:
                 value = F.when(rent, value)
@@ -83,16 +94,29 @@ def to_long(wide: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return wide.select(*base, F.inline(F.array(*structs)))
 
 
-def current_wide(landing: Landing) -> DataFrame:
-    """The current line of every (feed, month), measures parsed as DOUBLE."""
-    current = current_lines(data_lines(landing))
-    keep = [c for c in current.columns if c not in MEASURE_NAMES]
-    return current.select(*keep, *parsed_measures(current))
+def series_long(
+    landing: Landing, measures: tuple[str, ...] = MEASURES, segments: tuple[str, ...] = SEGMENT_VALUES
+) -> DataFrame:
+    """Long typed current view: one row per city, market, month and segment.
 
-
-def series_long(landing: Landing) -> DataFrame:
-    """Long typed current view: one row per city, market, month and segment."""
-    return to_long(current_wide(landing)).select(*SERIES_COLUMNS)
+    Only the cells of ``measures`` and ``segments`` are read; other measures are not among the columns.
+    """
+    chosen = [f for f in FAMILIES if f.key in measures]
+    names = [f.stored_name(suffix) for f in chosen for suffix, segment, _ in SEGMENTS if segment in segments]
+    newest = Window.partitionBy("feed_id").orderBy("modified_at", "delivery_id")
+    layout = file_layout(landing).withColumn("version_no", F.row_number().over(newest).cast("bigint"))
+    bound = bind_lines(later_lines(landing.feed_lines, unique=False), layout, [DATA_COLUMN, *names])
+    lines = with_period(bound, DATA_COLUMN).where(F.col("period").isNotNull())
+    keys = ["feed_id", "city_code", "city_name", "market", "period"]
+    parsed = lines.select(
+        *keys,
+        # Greater for a later line of the feed, by (modified_at, delivery_id, line_no).
+        (F.shiftleft("version_no", 32) + F.col("line_no")).alias("line_order"),
+        *[cast_measure(F.col(n), F.col("thousands_mark")).alias(n) for n in names],
+    )
+    current = parsed.groupBy(*keys).agg(*[F.max_by(n, "line_order").alias(n) for n in names])
+    columns = [c for c in SERIES_COLUMNS if c not in MEASURES or c in measures]
+    return to_long(current, measures=measures, segments=segments).select(*columns)
 
 
 def versioned_series(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:

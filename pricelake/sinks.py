@@ -1,9 +1,10 @@
 """Table sinks: where the layers are stored and the write policies they use.
 
 A :class:`Lake` is a folder of tables (Parquet by default; the format is a
-parameter, so a Delta-enabled cluster can pass ``"delta"``).  Silver and gold
-are partitioned by ``city_code`` so a refresh can replace the partitions of
-changed cities only; bronze is append-only, keyed by file version.
+parameter, so a Delta-enabled cluster can pass ``"delta"``).  Tables keyed by
+city are stored in a fixed number of city buckets, so the number of files does
+not follow the number of cities and a refresh reads and replaces only the
+buckets of changed cities.
 
 Writes ask adaptive execution to *rebalance* rows by the partition column
 (``REBALANCE`` hint) instead of a fixed ``repartition``: skewed cities are
@@ -14,11 +15,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.session import new_run_dir
 
+CITY_BUCKETS = 64
+CITY_BUCKET = "city_bucket"
+
+
+def city_bucket() -> Column:
+    """The bucket in which a row's ``city_code`` is stored."""
+    return F.pmod(F.hash("city_code"), F.lit(CITY_BUCKETS)).alias(CITY_BUCKET)
+
+
+def buckets_of(cities: DataFrame) -> list[int]:
+    """The buckets of some cities: at most ``CITY_BUCKETS`` numbers, whatever the number of cities."""
+    return [r[0] for r in cities.select(city_bucket()).distinct().collect()]
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -56,6 +71,14 @@ class Lake:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(name))
 
+    def write_by_city(
+        self, df: DataFrame, name: str, mode: str = "overwrite", replace_partitions: bool = False
+    ) -> None:
+        """Write ``df`` in city buckets; with ``replace_partitions`` only the buckets present in it."""
+        if CITY_BUCKET not in df.columns:
+            df = df.withColumn(CITY_BUCKET, city_bucket())
+        self.write(df, name, mode, (CITY_BUCKET,), replace_partitions)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:

@@ -1,35 +1,91 @@
-"""Properties of the layered pipeline over the odd tables (nulls, copies, repeated keys)."""
+"""Properties of the layered pipeline, its refresh, and the series built from it."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from pricelake.jobs.refresh import merge_series_upsert
 from pricelake.plans import pipeline as P
 from pricelake.plans import refresh as R
+from pricelake.plans.analytics import price_forecast
 from pricelake.plans.series import series_long
 from pricelake.sinks import Lake
 from pricelake.sources.landing import Landing
 from tests.conftest import data_dir
 
 
-def test_refresh_equals_full_rebuild_and_is_idempotent(spark):
-    landing = Landing.read(spark, data_dir("sf0.01"))
+def files_of(lake: Lake) -> dict[str, float]:
+    return {os.path.join(d, n): os.path.getmtime(os.path.join(d, n)) for d, _, names in os.walk(lake.root) for n in names}
+
+
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_with_a_late_old_version_equals_full_rebuild(spark):
+    landing = Landing.read(spark, data_dir("sf0.001"))
     full = Lake.fresh(spark, "test_full")
     P.build_all(full, landing)
 
+    # The second oldest version of the path with most versions arrives after all others.
+    listing = landing.deliveries.where("feed_id is not null and size_bytes > 0").distinct()
+    path = listing.groupBy("path").count().orderBy(F.desc("count"), "path").first()["path"]
+    late = listing.where(F.col("path") == path).orderBy("modified_at", "delivery_id").collect()[1]["delivery_id"]
+    early = Landing(landing.feeds, landing.deliveries.where(F.col("delivery_id") != late), landing.feed_lines)
     lake = Lake.fresh(spark, "test_refresh")
-    R.restore_as_loaded(lake, landing, landing.load_manifest)
-    first = R.refresh(lake, landing).count()
-    assert first > 0
+    P.build_all(lake, early)
+    assert R.refresh(lake, landing).count() == 0  # the path's current version is the same
+
+    assert same_rows(P.read_bronze(lake), P.read_bronze(full))
+    assert same_rows(lake.read(P.QUARANTINE), full.read(P.QUARANTINE))
+    assert same_rows(lake.read(P.LOADED_FILES), full.read(P.LOADED_FILES))
     for market in ("venda", "aluguel"):
         for read in (P.read_silver, P.read_gold):
-            a, b = read(lake, market), read(full, market)
-            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    bronze_a = P.read_bronze(lake).select("delivery_id", "line_no")
-    assert bronze_a.count() == bronze_a.distinct().count() == P.read_bronze(full).count()
+            assert same_rows(read(lake, market), read(full, market))
+    before = files_of(lake)
+    assert R.refresh(lake, landing).count() == 0
+    assert files_of(lake) == before
+
+
+def test_refresh_after_a_stopped_run_equals_full_rebuild(spark):
+    landing = Landing.read(spark, data_dir("sf0.01"))
+    full = Lake.fresh(spark, "test_full")
+    P.build_all(full, landing)
+    lake = Lake.fresh(spark, "test_refresh")
+    R.restore_as_loaded(lake, landing, landing.load_manifest)
+    assert R.refresh(lake, landing).count() > 0
+    assert same_rows(P.read_bronze(lake), P.read_bronze(full))
+    for market in ("venda", "aluguel"):
+        assert same_rows(P.read_gold(lake, market), P.read_gold(full, market))
     assert R.refresh(lake, landing).count() == 0
 
 
+def test_merged_series_equals_the_series_of_all_files(spark):
+    tables = data_dir("sf0.001")
+    assert same_rows(merge_series_upsert(spark, tables), series_long(Landing.read(spark, tables)))
+
+
+def test_newest_lines_are_chosen_without_sorting(spark):
+    prices = series_long(Landing.read(spark, data_dir("sf0.001")), ("price_m2",), ("total",))
+    assert "SortAggregate" not in prices._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_city_with_a_price_gets_a_forecast(spark):
+    # Made-up prices: one month only, and forty months that grow by 1 % a month.
+    rows = [("a", 0, 5000.0)] + [("b", m, 1000.0 * 1.01**m) for m in range(40)]
+    series = spark.createDataFrame(rows, "city_code string, m int, price_m2 double").select(
+        "city_code", F.upper("city_code").alias("city_name"), F.lit("venda").alias("market"), F.lit("total").alias("segment"),
+        F.add_months(F.lit("2020-01-01").cast("date"), F.col("m")).alias("period"), "price_m2",
+    )
+    got = {(r["city_code"], r["horizon"]): r for r in price_forecast(series).collect()}
+    assert len(got) == 24
+    assert abs(got["a", 12]["forecast_price_m2"] - 5000) < 1e-6
+    assert got["b", 1]["n_used"] == 40
+    assert abs(got["b", 12]["forecast_price_m2"] / (1000 * 1.01**51) - 1) < 0.01
+
+
 def test_long_view_of_odd_tables_has_unique_keys(spark):
     landing = Landing.read(spark, data_dir("sf0.01").replace("sf0.01", "odd"))
     rows = series_long(landing)
