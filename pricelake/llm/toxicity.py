@@ -12,16 +12,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm.storage import stored
 from pricelake.session import new_run_dir
 
 BEGINNINGS = (4, 5, 6, 7, 8)
 CHUNKS_REMEMBERED = 1 << 18
+#: Texts with equal feature counts score alike; so many scores are remembered per task.
+SCORES_REMEMBERED = 1 << 16
 BLOCK = 64
 #: Blocks looked at one by one; if more could matter, all are read in one go, which is faster.
 SINGLE_BLOCKS = 6
@@ -52,7 +56,7 @@ class FeatureCounter(dict):
         return found
 
     def count(self, text: str | None) -> Counter:
-        return Counter([f for found in map(self.__getitem__, (text or "").split()) if found for f in found])
+        return Counter(chain.from_iterable(map(self.__getitem__, (text or "").split())))
 
 
 class ExampleIndex:
@@ -165,17 +169,17 @@ def score_toxicity(
         .where(F.col("apart") >= LEAST_RATIO).orderBy(F.desc("apart"), "feature").limit(most_features).select("feature").collect()
     ]
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, seen, rows = FeatureCounter(features), np.zeros(len(features), np.int64), 0
+    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, ints = FeatureCounter(features), pa.list_(pa.int32())
         for batch in batches:
-            for t in batch.column(0):
-                seen[list(counter.count(t.as_py()))] += 1
-            rows += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array([*range(len(features)), -1], pa.int32()), pa.array([*seen, rows], pa.int64())], ["feature", "n"])
+            found = [sorted(counter.count(t.as_py()).items()) for t in batch.column(1)]
+            columns = [batch.column(0), pa.array([[f for f, _ in c] for c in found], ints), pa.array([[n for _, n in c] for c in found], ints)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "features", "counts"])
 
-    counted = texts.select("text").mapInArrow(frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    known = {r["feature"]: r["n"] for r in counted.collect()}
-    idf = np.log((1 + known.get(-1, 0)) / (1 + np.array([known.get(i, 0) for i in range(len(features))], float))) + 1
+    # Whole texts are read for this table only; it holds a few numbers for each.
+    counted = stored(texts.mapInArrow(counts_of, f"id {id_type}, features array<int>, counts array<int>"), f"{folder}/counts")
+    known = dict(counted.select(F.explode("features").alias("feature")).groupBy("feature").count().collect())
+    idf = np.log((1 + counted.count()) / (1 + np.array([known.get(i, 0) for i in range(len(features))], float))) + 1
 
     def example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = FeatureCounter(features)
@@ -194,15 +198,21 @@ def score_toxicity(
     )
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = FeatureCounter(features)
+        remembered: dict[tuple, tuple[float, list[dict]]] = {}
         for batch in batches:
-            scores, evidence = [], []
-            for t in batch.column(1):
-                near, cosines = index.nearest(counter.count(t.as_py()), neighbours)
-                scores.append(index.score(near, cosines))
-                evidence.append([{"id": index.ids[e], "cosine": float(c), "toxic": int(index.toxic[e])} for e, c in zip(near[:3], cosines[:3])])
+            found = []
+            for f, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                counts = (*f, *n)
+                if counts not in remembered:
+                    if len(remembered) >= SCORES_REMEMBERED:
+                        remembered.clear()
+                    near, cosines = index.nearest(Counter(dict(zip(f, n))), neighbours)
+                    evidence = [{"id": index.ids[e], "cosine": float(c), "toxic": int(index.toxic[e])} for e, c in zip(near[:3], cosines[:3])]
+                    remembered[counts] = index.score(near, cosines), evidence
+                found.append(remembered[counts])
             of = pa.list_(pa.struct([("id", batch.column(0).type), ("cosine", pa.float64()), ("toxic", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, of)], ["id", "score", "evidence"])
+            columns = [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], of)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
 
     schema = f"id {id_type}, score double, evidence array<struct<id: {id_type}, cosine: double, toxic: int>>"
-    return texts.mapInArrow(scored, schema).withColumnRenamed("id", key)
+    return counted.mapInArrow(scored, schema).withColumnRenamed("id", key)
