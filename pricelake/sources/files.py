@@ -1,17 +1,55 @@
 """Reading feed text: real files in a landing folder, or stored lines.
 
-:func:`read_feed_files` is what a landing job runs against real files: each
-feed is read on its own (one CSV scan binds columns by position, so files
-with different column orders must not share a scan), ``;``-delimited with a
-header, every value a string.  The record-level functions below apply the
-same reading rules to lines already stored one row per line.
+:func:`land_files` turns a folder of feed files into the landing tables that
+every job reads.  :func:`read_feed_files` reads a single feed as a table: one
+CSV scan binds columns by position, so files with different column orders must
+not share a scan.  The record-level functions below apply the same reading
+rules to lines already stored one row per line.
 """
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.sources.landing import Landing
+
+
+def land_files(spark: SparkSession, folder: str, feeds: DataFrame, listed_at: datetime | None = None) -> Landing:
+    """The files below ``folder`` as landing tables: one listing row per file, one row per line.
+
+    A file belongs to the feed whose ``landing_dir``, relative to ``folder``, holds it and whose market
+    stands in its name, as in ``sp_venda.csv`` or ``sp_venda_202403.csv``; other files get no feed, and
+    Spark's readers pass over empty ones.  Text is UTF-8, or Latin-1 where it isn't valid UTF-8.  A file is one row until it is cut into lines, which
+    suits monthly series: even decades of them take well under a megabyte.
+    """
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    path = F.substring(F.col("path"), F.instr("path", root) + len(root), F.length("path"))
+    files = files.select(path.alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"), "content")
+    files = files.withColumn("delivery_id", F.xxhash64("path", "size_bytes", "modified_at"))
+
+    owners = feeds.select("feed_id", F.col("landing_dir").alias("_dir"), F.col("market").alias("_market"))
+    listing = files.select(
+        "delivery_id", "path", "size_bytes", "modified_at", F.lit(listed_at or datetime.now()).alias("listed_at"),
+        F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("_dir"),
+        F.regexp_extract("path", r"_([a-z]+)(_[^/_]*)?\.csv$", 1).alias("_market"),
+    )
+    deliveries = listing.join(owners, ["_dir", "_market"], "left").select(
+        "delivery_id", "feed_id", "path", "size_bytes", "modified_at", "listed_at"
+    )
+
+    plain = F.col("content").cast("string")
+    text = F.when(F.is_valid_utf8(plain), plain).otherwise(F.decode("content", "ISO-8859-1"))
+    lines = files.select("delivery_id", "path", F.split(text, r"\r\n|\n|\r", -1).alias("lines"))
+    # What follows the last line break is a line only if it isn't empty.
+    ended = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+    feed_lines = lines.select("delivery_id", "path", F.posexplode(ended).alias("line_no", "line"))
+    return Landing(feeds, deliveries, feed_lines.withColumn("line_no", F.col("line_no") + 1))
+
 
 def read_feed_files(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
     """One feed's file(s) as strings named by the header, with the source file kept."""

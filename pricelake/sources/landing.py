@@ -40,6 +40,20 @@ class Landing:
             load_manifest=spark.read.parquet(f"{base}/load_manifest.parquet"),
         )
 
+    def write(self, tables_dir: str) -> None:
+        """Store the landing tables in a new folder, where every job can read them.
+
+        Without a manifest an empty one is stored: nothing has been loaded yet.
+        """
+        manifest = self.load_manifest
+        if manifest is None:
+            manifest = self.deliveries.select(
+                "path", "size_bytes", "modified_at", F.col("listed_at").alias("loaded_at"), "delivery_id"
+            ).limit(0)
+        tables = (self.feeds, self.deliveries, self.feed_lines, manifest)
+        for name, table in zip(TABLES, tables):
+            table.write.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
 
 def unique_deliveries(deliveries: DataFrame) -> DataFrame:
     """The listing with repeated rows counted once (copies are whole-row equal)."""
