@@ -2,7 +2,8 @@
 
 1. Every text gets its shingle set, MinHash values in bands, and an *odd sketch*: each MinHash value flips
    one bit of a small map.  Where two documents agree on a value the flips cancel out, so the bits set in
-   the XOR of two maps count their differences.  That estimate is sharpest at high similarity.
+   the XOR of two maps count their differences.  That estimate is sharpest at high similarity.  A second map
+   takes all shingles: its XOR never has more bits than the sets have differences, which bounds the similarity.
 2. Texts with equal sets form a class, and only one of its documents is compared.
 3. Documents that share a band are candidates.  Within a band's bucket all are first compared with the
    document that has most copies, which ties a large group together by one pair per document.
@@ -26,12 +27,19 @@ from pricelake.llm.shingles import U64, mixed, shingle_sets
 from pricelake.llm.storage import stored
 from pricelake.session import new_run_dir
 
-BANDS, ROWS = 20, 7
+#: Of two documents with similarity 0.8, one pair in 2700 shares no band.
+BANDS, ROWS = 26, 6
 SKETCH_WORDS = 8  # of 64 bits
-#: The sketch's estimate may lie this far below the wanted similarity: three times its spread.
-SKETCH_MARGIN = 0.09
+#: The sketch's estimate may lie this far below the wanted similarity: four times its spread.
+SKETCH_MARGIN = 0.14
 
-SIGNATURE = "doc_id long, n_shingles long, digest long, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, n_shingles long, digest long, bands array<long>, sketch array<long>, parity array<long>"
+
+
+def _odd_bits(values: np.ndarray) -> np.ndarray:
+    """A map of the bits that an odd number of values fall on."""
+    bits = np.bincount((values % U64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def _signature(shingles: np.ndarray, seeds: np.ndarray) -> tuple[list[int], list[int]]:
@@ -40,40 +48,43 @@ def _signature(shingles: np.ndarray, seeds: np.ndarray) -> tuple[list[int], list
         np.minimum(least, (shingles[None, i : i + 2048] * seeds[:, None]).min(axis=1), out=least)
     bands = mixed(least.copy())
     bands = np.bitwise_xor.reduce(mixed(bands.reshape(BANDS, ROWS) + np.arange(ROWS, dtype=U64)), axis=1)
-    bits = np.bincount((mixed(least ^ seeds) % U64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    sketch = np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
-    return bands.view(np.int64), sketch
+    return bands.view(np.int64), _odd_bits(mixed(least ^ seeds))
 
 
 def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5) -> DataFrame:
-    """One row per document: size and digest of its shingle set, band hashes and odd sketch."""
+    """One row per document: size and digest of its shingle set, band hashes and both maps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.random.default_rng(20).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * U64(2) + U64(1)
         for batch in batches:
             for i in range(0, batch.num_rows, 250):
                 part = batch.slice(i, 250)
-                sizes, digests, bands, sketches = [], [], [], []
+                sizes, digests, bands, sketches, parities = [], [], [], [], []
                 for s in shingle_sets(part.column(1), words):
                     sizes.append(len(s))
-                    digests.append(int((mixed(s).sum(dtype=U64) + U64(len(s))).view(np.int64)))
+                    hashes = mixed(s)
+                    digests.append(int((hashes.sum(dtype=U64) + U64(len(s))).view(np.int64)))
                     b, k = _signature(s, seeds) if len(s) else (None, None)
                     bands.append(b)
                     sketches.append(k)
+                    parities.append(_odd_bits(hashes) if len(s) else None)
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests), pa.array(bands, longs), pa.array(sketches, longs)],
-                    ["doc_id", "n_shingles", "digest", "bands", "sketch"],
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests), pa.array(bands, longs), pa.array(sketches, longs), pa.array(parities, longs)],
+                    ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"],
                 )
 
     return docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text")).mapInArrow(run, SIGNATURE)
 
 
+def _differing_bits(x: Column, y: Column) -> Column:
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
 def sketched_similarity(x: Column, y: Column) -> Column:
     """Similarity estimated from two odd sketches."""
     bits, samples = 64 * SKETCH_WORDS, BANDS * ROWS
-    differing = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return 1 + F.log(F.greatest(1 - 2 * differing / bits, F.lit(1e-9))) * bits / (4 * samples)
+    return 1 + F.log(F.greatest(1 - 2 * _differing_bits(x, y) / bits, F.lit(1e-9))) * bits / (4 * samples)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -98,7 +109,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 85
+    docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -133,7 +144,7 @@ def near_duplicates(
     links = stored(_confirmed(stars, texts, words, percent), f"{folder}/star-links")
 
     tied = connected_components(links)
-    sketches = chosen.select("id", "n_shingles", "sketch", "bands")
+    sketches = chosen.select("id", "n_shingles", "sketch", "parity", "bands")
     placed = (
         shared.select("bucket", "band", "id").join(tied.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
@@ -144,9 +155,11 @@ def near_duplicates(
     open_entries = stored(placed.join(mixed_buckets.select("bucket", "main"), "bucket").join(sketches, "id"), f"{folder}/open")
     x, y = open_entries.where("component != main").alias("x"), open_entries.alias("y")
     agreeing = F.zip_with("x.bands", "y.bands", lambda p, q: p == q)
+    sizes, differences = F.col("x.n_shingles") + F.col("y.n_shingles"), _differing_bits(F.col("x.parity"), F.col("y.parity"))
     similar = (
         (F.col("x.component") != F.col("y.component"))
         & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+        & (100 * (sizes - differences) >= percent * (sizes + differences))
         & (sketched_similarity(F.col("x.sketch"), F.col("y.sketch")) >= percent / 100 - SKETCH_MARGIN)
         # A pair is taken once: in the first band that it shares, and from one side.
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))

@@ -81,7 +81,7 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group to keep."""
-    return near_duplicates.near_duplicates(_table(spark, tables, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, tables, "documents"), percent=85)
 
 
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:

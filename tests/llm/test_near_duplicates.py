@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+import corpus_pipeline
 from pricelake.llm.components import connected_components
 from pricelake.llm.embedding_links import linked_vectors
 from pricelake.llm.graph_index import nearest_vectors
@@ -39,7 +41,8 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(len(found) - 4)} if len(found) >= 5 else {tuple(found)} if found else set()
 
 
-def test_near_duplicate_documents(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_documents(spark, percent):
     rng = random.Random(4)
     texts = odd_texts()
     for size, copies in ((400, 60), (60, 20), (8, 5), (3, 4)):
@@ -51,11 +54,11 @@ def test_near_duplicate_documents(spark):
                 changed[rng.randrange(size)] = "changed"
             texts.append("\t".join(changed))
     texts += [" ".join(words(rng, rng.randint(1, 200))) for _ in range(100)]
-    rows = near_duplicates(table(spark, texts)).collect()
+    rows = near_duplicates(table(spark, texts), percent=percent).collect()
     sets = [shingles(t) for t in texts]
     pairs = [
         (i, j) for i in range(len(sets)) for j in range(i)
-        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
     ]
     low = lowest_reachable(range(len(texts)), pairs)
     got = {r["doc_id"]: r for r in rows}
@@ -65,6 +68,18 @@ def test_near_duplicate_documents(spark):
     assert near_duplicates(table(spark, []).where("false")).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(40):
+        original = words(rng, 104)
+        texts += [" ".join(original), " ".join(original[:-11] + ["changed"] * 11)]
+    alike = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in zip(texts[::2], texts[1::2])]
+    assert all(0.8 <= s < 0.85 for s in alike)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, texts).where("doc_id is not null"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, len(texts), 2))
+
+
 ODD_VECTORS = [None, [], [0.0] * 16, [float("nan")] + [1.0] * 15, [float("inf")] + [1.0] * 15, [None] + [1.0] * 15]
 
 
