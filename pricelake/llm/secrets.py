@@ -10,11 +10,16 @@ How many strings of a length class are random follows from the upper half of its
 anything else lies.  The lowest p-value still taken is set for each class so that at most a given share
 of the strings taken is expected not to be random.
 
+That needs many strings.  So that a single secret is found in any corpus, a string is also taken on its own
+evidence: if it passes the tests and is far less likely as words, names and numbers than as random letters.
+
 Everything is built from SQL functions; no text leaves the JVM.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +43,10 @@ ALPHABETS = {
 }
 PARTS = 8  # of an alphabet, for chi-squared
 LEVELS = 50  # steps in which p-values are counted
+#: Bits by which random letters must explain a lone string better; fewer than one in 2**20 strings drawn from the
+#: model of ordinary ones reaches that.
+LEAST_EVIDENCE = 20.0
+COMMON, RARE = "etaoinsrhldcum", "bfgjkpqvwxyz"  # nine of ten letters in ordinary strings are common ones
 SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 
 
@@ -116,6 +125,28 @@ def randomness(token: Column) -> Column:
     return F.get(F.transform(F.array(coded), battery), F.lit(0))
 
 
+def evidence(token: Column) -> Column:
+    """Bits by which a string is likelier as random letters of its encoding than as an ordinary string.
+
+    Ordinary strings mostly stay among small letters, capitals, digits or signs: a change costs log2(20) bits,
+    one from a capital to a small letter log2(5).  Within its kind each letter costs what its frequency says.
+    """
+    core = F.rtrim(F.translate(token, "-_=", "+/ "))
+    bits = F.when(core.rlike(ALPHABETS["hex"][0]), 4).when(core.rlike(ALPHABETS["base32"][0]), 5).otherwise(6)
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(core, "[a-z]", "l"), "[A-Z]", "U"), "[0-9]", "d"), "[+/]", "s")
+    times = lambda s, pattern: F.regexp_count(s, F.lit(pattern))
+    cost = lambda share: -math.log2(share)
+    capitals, named = times(kinds, "U(?=U)"), times(kinds, "U(?=l)")
+    stays = times(kinds, "l(?=l)|d(?=d)|s(?=s)")
+    changes = F.length(core) - 1 - capitals - named - stays
+    ordinary = (
+        cost(1 / 4) + capitals * cost(0.7) + named * cost(0.2) + stays * cost(0.85) + changes * cost(0.05)
+        + times(core, f"(?i)[{COMMON}]") * cost(0.9 / len(COMMON)) + times(core, f"(?i)[{RARE}]") * cost(0.1 / len(RARE))
+        + times(kinds, "d") * cost(1 / 10) + times(kinds, "s") * cost(1 / 2)
+    )
+    return ordinary - bits * F.length(core)
+
+
 def _length_class(token: Column) -> Column:
     return F.least(F.floor(F.length(token) / 8), F.lit(16)).cast("int")
 
@@ -129,16 +160,18 @@ def random_levels(candidates: DataFrame, false_share: float) -> DataFrame:
 
     Above a level lie N strings, of which R are expected to be random; the level is taken if (N - R) / N
     stays within ``false_share``.  Small classes get no benefit of the doubt: one more is added to N - R.
+    Ordinary strings gather in the lowest level, so that one is taken only if half of its own are expected to be random.
     """
     counts = candidates.groupBy("length_class", "level").agg(F.count("*").alias("n"))
     above = Window.partitionBy("length_class").orderBy(F.desc("level"))
     upper = F.sum(F.when(F.col("level") >= LEVELS // 2, F.col("n"))).over(Window.partitionBy("length_class"))
     rated = counts.select(
-        "length_class", "level", F.sum("n").over(above).alias("taken"),
+        "length_class", "level", "n", F.sum("n").over(above).alias("taken"), (F.coalesce(upper, F.lit(0)) * 2 / LEVELS).alias("own_random"),
         (F.coalesce(upper, F.lit(0)) * 2 * (1 - F.col("level") / LEVELS)).alias("random"),
     )
     within = (F.col("taken") - F.col("random") + 1) / F.col("taken") <= false_share
-    return rated.where(within).groupBy("length_class").agg(F.min("level").alias("least_level"))
+    sound = (F.col("level") > 0) | (F.col("n") <= 2 * F.col("own_random"))
+    return rated.where(within & sound).groupBy("length_class").agg(F.min("level").alias("least_level"))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1) -> DataFrame:
@@ -162,9 +195,9 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     number = len(KINDS)
     places = _spans(body, CANDIDATE, "random", number)
     token = lambda s: F.substring(body, s["start"] + 1, s["end"] - s["start"])
-    passes = lambda s: token(s).rlike("[0-9]") & (
-        _level(randomness(token(s))) >= F.coalesce(F.element_at(F.col("__levels"), _length_class(token(s))), F.lit(LEVELS))
-    )
+    among_many = lambda s: F.coalesce(F.element_at(F.col("__levels"), _length_class(token(s))), F.lit(LEVELS))
+    alone = lambda s: F.when(evidence(token(s)) >= LEAST_EVIDENCE, 1).otherwise(LEVELS)
+    passes = lambda s: token(s).rlike("[0-9]") & (_level(randomness(token(s))) >= F.least(among_many(s), alone(s)))
     clear = lambda s: ~F.exists(F.col("__known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return (
         docs.withColumn("__levels", levels.scalar())

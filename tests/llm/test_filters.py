@@ -106,6 +106,18 @@ def test_known_secrets_and_random_strings(spark):
     assert secrets.find_secrets(docs.where("false")).count() == 0
 
 
+def test_a_single_random_string_is_found(spark):
+    secret = "q7Xv2LmB9/tRz4KdW8sYh3Jc"  # made up for the test
+    ordinary = [
+        "see path/to/some/page/number/17/index", "getUserByIdOrThrowException2", "ThisIsAVeryLongClassName42", "20230101-123456-00000001",
+        "zzzzzzzzzzzzzzzz1111111111zzzzzzzzzzzzzz", "INVOICE_NUMBER_2023_FOR_CUSTOMER", "REFERENCENUMBER234567", "12345678901234567890123",
+    ]
+    docs = table(spark, [f"é key {secret} end", *ordinary])
+    got = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
+    assert got[0] == [(6, 3, 30, "random")]
+    assert all(not [s for s in got[i] if s[3] == "random"] for i in range(1, len(ordinary) + 1))
+
+
 def test_shards_hold_every_row_once_in_shuffled_order(spark, tmp_path):
     rng = random.Random(7)
     texts = odd_texts() + [" ".join(words(rng, 20)) for _ in range(2000)] + ["same text"] * 700
