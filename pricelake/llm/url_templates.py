@@ -5,7 +5,8 @@ Rules of host and path decide the urls that they fit.  They also label them, and
 1. For each host the paths form a tree.  A segment with too few of its parent's urls is a wildcard, so
    ``/en/48213.html`` becomes ``/en/*``.
 2. Branches under one parent whose blocked shares don't differ beyond chance are merged.
-3. A branch is blocked if its blocked share, smoothed by the share over all labelled urls, is high.
+3. A branch is blocked if its blocked share is high.  The share is smoothed by that of the same template on all
+   hosts, where each host counts once; so hosts without labels are judged by what is known of others.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def judge_urls(
     """One row per row of ``pages``: ``key``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``blocked_share``.
 
     ``rules`` maps rules to ``allow`` or ``block``.  Null urls and urls without ``://`` have an empty host and path
-    and are judged like others.  Repeated rows are kept.  Only ``key`` and ``url`` are read.  Branches without
-    labelled urls get the overall share.
+    and are judged like others.  Repeated rows are kept.  Only ``key`` and ``url`` are read.  Templates without
+    labelled urls on any host get the overall share, at most one half, which never blocks by itself.
     """
     folder = new_run_dir(pages.sparkSession, "url-templates")
     blocks = [r for r, verdict in rules.items() if verdict == "block"]
@@ -82,8 +83,14 @@ def judge_urls(
     overall = ruled.agg(F.count(F.when(F.col("rule").isin(blocks), 1)).alias("b"), F.count("rule").alias("l")).select(
         F.coalesce(F.try_divide("b", "l"), F.lit(0.0))
     )
-    judged = merged.groupBy("host", "branch").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b")).withColumn(
-        "blocked_share", (F.col("b") + smoothing * overall.scalar()) / (F.col("l") + smoothing)
+    telling = (F.col("labelled") > 0) & F.col("template").rlike("[^/*]")  # wildcards alone say nothing of other hosts
+    similar = branches.where(telling).groupBy("template").agg(F.count("*").alias("hosts"), F.sum(F.col("blocked") / F.col("labelled")).alias("against"))
+    least_known = F.least(overall.scalar(), F.lit(0.5))
+    expected = (F.coalesce("against", F.lit(0.0)) + smoothing * least_known) / (F.coalesce("hosts", F.lit(0)) + smoothing)
+    judged = (
+        merged.join(similar, "template", "left").groupBy("host", "branch")
+        .agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"), F.avg(expected).alias("expected"))
+        .withColumn("blocked_share", (F.col("b") + smoothing * F.col("expected")) / (F.col("l") + smoothing))
     )
     by_template = merged.select("host", "template", "branch").join(judged, ["host", "branch"]).select("host", "template", "blocked_share")
     by_path = counted.select("host", "parts", "template").join(by_template, ["host", "template"])

@@ -71,6 +71,16 @@ def test_urls_without_a_rule_are_judged_by_their_template(spark):
     assert url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_hosts_without_labels_are_judged_by_the_same_template_elsewhere(spark):
+    rules = {"org/ads/": "block", "org/news/": "allow"}
+    urls = [f"http://h{h}.org/ads/{i}" for h in range(30) for i in range(6)] + [f"http://h0.org/news/{i}" for i in range(6)]
+    start = len(urls)
+    urls += [f"http://new.net/{part}/{i}" for part in ("ads", "news", "blog") for i in range(6)]
+    rows = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    verdicts = [r["verdict"] for r in sorted(rows, key=lambda r: r["page_id"])[start:]]
+    assert verdicts == ["block"] * 6 + ["allow"] * 12
+
+
 def known(text):
     """The known kinds by Python's own patterns."""
     found = []
