@@ -79,6 +79,16 @@ def with_period(df: DataFrame, label: str, prefix: str = "") -> DataFrame:
     return step.select(*df.columns, F.inline(F.array(parsed)))
 
 
+def month_name(period: Column) -> Column:
+    """The canonical month name of a date."""
+    return F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(period))
+
+
+def year_text(period: Column) -> Column:
+    """The year of a date in four digits."""
+    return F.lpad(F.year(period).cast("string"), 4, "0")
+
+
 def months_since_2008(period: Column) -> Column:
     """Whole months from 2008-01 to ``period``."""
     return (F.year(period) - 2008) * 12 + F.month(period) - 1

@@ -25,7 +25,7 @@ from pricelake.plans.layers import (
     silver_from_current,
     silver_schema,
 )
-from pricelake.plans.series import current_lines
+from pricelake.plans.series import current_places
 from pricelake.sinks import CITY_BUCKET, Lake
 from pricelake.sources.landing import Landing, feed_dimension, unique_deliveries
 
@@ -63,11 +63,17 @@ def _in_buckets(table: DataFrame, buckets: list[int] | None) -> DataFrame:
     return table if buckets is None else table.where(F.col(CITY_BUCKET).isin(buckets))
 
 
+def current_bronze(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that are current for their feed and month, with ``period``.
+
+    Labels and numbers of all rows decide; cells are read of the current rows alone.
+    """
+    return bronze.join(current_places(bronze), ["delivery_id", "line_no"])
+
+
 def silver_from_bronze(bronze: DataFrame, market: str) -> DataFrame:
-    """Silver rows of one market from bronze rows: parse, pick the current line, type."""
-    lines = with_period(bronze.where(F.col("market") == F.lit(market)), "data")
-    current = current_lines(lines.where(F.col("period").isNotNull()))
-    return silver_from_current(current, market)
+    """Silver rows of one market from bronze rows: pick the current line, parse, type."""
+    return silver_from_current(current_bronze(bronze.where(F.col("market") == F.lit(market))), market)
 
 
 def quarantine_from_bronze(bronze: DataFrame) -> DataFrame:

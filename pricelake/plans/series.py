@@ -6,11 +6,9 @@ the history, and a file may restate a month at its end); the *current* line
 for a (feed, month) comes from the file version with the greatest
 ``(modified_at, delivery_id)``, then the greatest ``line_no``.
 
-The choice is one ``max_by`` aggregation keyed by (feed, month): partial
-aggregation runs map-side, so the versions of a hot feed collapse before the
-shuffle, and exact copies of a line cannot change the winner.  For the long
-series only the asked measures are bound, and they are parsed first, so the
-aggregation holds plain numbers and hashes its keys instead of sorting lines.
+The choice needs only each line's label and numbers: one hash aggregation
+finds the place of every current line.  Only the lines at those places are
+then read with their cells, and only the asked measures are parsed.
 """
 
 from __future__ import annotations
@@ -18,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.contracts import DATA_COLUMN, FAMILIES, MEASURE_NAMES, RENT, SEGMENTS
-from pricelake.functions.labels import with_period
+from pricelake.contracts import FAMILIES, MEASURE_NAMES, RENT, SEGMENTS
+from pricelake.functions.labels import first_field, with_period
 from pricelake.functions.measures import cast_measure
-from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, file_layout, later_lines
+from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, field, file_layout, later_lines
 from pricelake.sources.landing import Landing
 
-FEED_KEYS = ["feed_id", "city_code", "city_name", "market", "thousands_mark"]
 VERSION = ["modified_at", "delivery_id", "line_no"]
 SERIES_COLUMNS = [
     "city_code", "city_name", "market", "period", "segment", "bedrooms",
@@ -47,22 +44,43 @@ def data_lines(landing: Landing, unique: bool = False, layout: DataFrame | None
     return with_period(bound, "data").where(F.col("period").isNotNull())
 
 
-def current_lines(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The winning line per (feed, period): greatest (modified_at, delivery_id, line_no).
+def current_places(labels: DataFrame) -> DataFrame:
+    """Where the current line of every feed and month stands: delivery_id, line_no, period.
 
-    ``lines`` must carry the feed columns, the version columns, ``period``,
-    ``mes``, ``ano`` and the measure cells.  Returns one row per key with the
-    same columns.
+    ``labels`` holds feed_id, modified_at, delivery_id, line_no and the month label ``data`` of later lines.
+    A feed's file versions are numbered first, so that lines are compared by a single number.
     """
-    keys = keys or FEED_KEYS + ["period"]
-    payload = [c for c in ["listed_at", *VERSION, "mes", "ano", *MEASURE_NAMES] if c in lines.columns]
-    winner = F.max_by(F.struct(*payload), F.struct(*VERSION)).alias("w")
-    return lines.groupBy(*keys).agg(winner).select(*keys, "w.*")
+    newest = Window.partitionBy("feed_id").orderBy("modified_at", "delivery_id")
+    files = labels.select("feed_id", "modified_at", "delivery_id").distinct()
+    versions = files.select("delivery_id", F.row_number().over(newest).cast("bigint").alias("version_no"))
+    dated = with_period(labels.select("feed_id", "delivery_id", "line_no", "data"), "data").where(F.col("period").isNotNull())
+    return _newest_places(dated.join(versions, "delivery_id"))
+
 
+def _newest_places(dated: DataFrame) -> DataFrame:
+    order = F.shiftleft("version_no", 32) + F.col("line_no")
+    newest = dated.groupBy("feed_id", "period").agg(
+        F.max_by("delivery_id", order).alias("delivery_id"), F.max(order).alias("line_order")
+    )
+    return newest.select("delivery_id", F.col("line_order").bitwiseAND(0xFFFFFFFF).cast("int").alias("line_no"), "period")
 
-def parsed_measures(df: DataFrame, to: str = "double") -> list:
+
+def current_lines(landing: Landing, names: list[str]) -> DataFrame:
+    """The current line of every feed and month: file columns, line_no, period and the cells ``names`` as text."""
+    layout = file_layout(landing)
+    newest = Window.partitionBy("feed_id").orderBy("modified_at", "delivery_id")
+    files = layout.select("delivery_id", "feed_id", "pos_data", F.row_number().over(newest).cast("bigint").alias("version_no"))
+    lines = later_lines(landing.feed_lines, unique=False)
+    first = F.when(F.col("pos_data") == 1, first_field(F.col("line"))).otherwise(field(F.split("line", ";", -1), "data"))
+    labels = lines.join(files, "delivery_id").select("feed_id", "delivery_id", "version_no", "line_no", first.alias("data"))
+    places = _newest_places(with_period(labels, "data").where(F.col("period").isNotNull()))
+    # Copies of a line are equal, so they end here.
+    return bind_lines(lines.join(places, ["delivery_id", "line_no"]).distinct(), layout, names)
+
+
+def parsed_measures(names: list[str] = MEASURE_NAMES, to: str = "double") -> list:
     """Measure cells parsed with the feed's thousands mark, under their stored names."""
-    return [cast_measure(F.col(n), F.col("thousands_mark"), to).alias(n) for n in MEASURE_NAMES]
+    return [cast_measure(F.col(n), F.col("thousands_mark"), to).alias(n) for n in names]
 
 
 def to_long(
@@ -95,39 +113,18 @@ def to_long(
 
 
 def series_long(
-    landing: Landing, measures: tuple[str, ...] = MEASURES, segments: tuple[str, ...] = SEGMENT_VALUES
+    landing: Landing,
+    measures: tuple[str, ...] = MEASURES,
+    segments: tuple[str, ...] = SEGMENT_VALUES,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Long typed current view: one row per city, market, month and segment.
 
     Only the cells of ``measures`` and ``segments`` are read; other measures are not among the columns.
+    ``extra`` appends columns of the line and its file, such as those of :data:`VERSION`.
     """
-    chosen = [f for f in FAMILIES if f.key in measures]
-    names = [f.stored_name(suffix) for f in chosen for suffix, segment, _ in SEGMENTS if segment in segments]
-    newest = Window.partitionBy("feed_id").orderBy("modified_at", "delivery_id")
-    layout = file_layout(landing).withColumn("version_no", F.row_number().over(newest).cast("bigint"))
-    bound = bind_lines(later_lines(landing.feed_lines, unique=False), layout, [DATA_COLUMN, *names])
-    lines = with_period(bound, DATA_COLUMN).where(F.col("period").isNotNull())
-    keys = ["feed_id", "city_code", "city_name", "market", "period"]
-    parsed = lines.select(
-        *keys,
-        # Greater for a later line of the feed, by (modified_at, delivery_id, line_no).
-        (F.shiftleft("version_no", 32) + F.col("line_no")).alias("line_order"),
-        *[cast_measure(F.col(n), F.col("thousands_mark")).alias(n) for n in names],
-    )
-    current = parsed.groupBy(*keys).agg(*[F.max_by(n, "line_order").alias(n) for n in names])
+    names = [f.stored_name(suffix) for f in FAMILIES if f.key in measures for suffix, segment, _ in SEGMENTS if segment in segments]
+    current = current_lines(landing, names)
+    parsed = current.select("city_code", "city_name", "market", "period", *extra, *parsed_measures(names))
     columns = [c for c in SERIES_COLUMNS if c not in MEASURES or c in measures]
-    return to_long(current, measures=measures, segments=segments).select(*columns)
-
-
-def versioned_series(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Long rows of the newest line per key in ``lines``, with the producing version kept.
-
-    ``keys`` default to (feed, period); pass extra grouping columns (a batch
-    day) to keep one newest line per key and batch.
-    """
-    current = current_lines(lines, keys)
-    wide = current.select(
-        *[c for c in current.columns if c not in MEASURE_NAMES], *parsed_measures(current)
-    )
-    extra = tuple(c for c in [*VERSION, "listed_at", *(keys or [])] if c in wide.columns and c not in SERIES_COLUMNS)
-    return to_long(wide, extra=extra).select(*SERIES_COLUMNS, *[c for c in extra if c not in FEED_KEYS])
+    return to_long(parsed, extra, measures, segments).select(*columns, *extra)
