@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pricelake.contracts import RENT, SALE
 
 from pricelake.plans import analytics as A
+from pricelake.plans import markets as M
+from pricelake.plans import trends as T
 from pricelake.plans.series import MEASURES, SEGMENT_VALUES
 from pricelake.plans.series import series_long as build_series_long
 from pricelake.sources.landing import Landing
@@ -155,10 +157,60 @@ def price_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twelve-month price per m2 forecast per city and market from a log-linear trend that weighs recent months more."""
+    """Each city's price per m2 in the next twelve months: its last price, grown at its recent trend."""
     return A.price_forecast(_series(spark, tables_dir, segments=TOTAL))
 
 
 def index_rechain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index level rebuilt by chaining published monthly changes, beside the published one."""
     return A.index_rechain(_series(spark, tables_dir, measures=("index_level", "change_1m")))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of every past year from the years before it, beside the published prices."""
+    return A.forecast_backtest(_series(spark, tables_dir, segments=TOTAL))
+
+
+def common_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One chained price index per market over all cities."""
+    return M.common_price_index(_series(spark, tables_dir, segments=TOTAL))
+
+
+def city_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of prices across cities, per market and month."""
+    return M.city_price_dispersion(_series(spark, tables_dir, segments=TOTAL))
+
+
+def city_trend_groups(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    """Cities grouped by the years in which their prices rose and fell."""
+    return M.city_trend_groups(_series(spark, tables_dir, measures=("change_1m",), segments=TOTAL), k)
+
+
+def trend_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cities move before the rest of their market, and by how many months."""
+    return M.trend_lead_lag(_series(spark, tables_dir, measures=("change_12m",), segments=TOTAL))
+
+
+def segment_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price of each bedroom segment relative to the same city's Total, per year."""
+    return M.segment_premium(_series(spark, tables_dir))
+
+
+def rent_yield_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly published rent rate per city, beside the one recomputed from prices."""
+    return M.rent_yield_trend(_series(spark, tables_dir, measures=("price_m2", "monthly_rate"), segments=TOTAL))
+
+
+def price_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's price history cut into its trends."""
+    return T.price_turning_points(_series(spark, tables_dir, segments=TOTAL))
+
+
+def suspicious_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published prices far from those of the neighbouring months."""
+    return T.suspicious_prices(_series(spark, tables_dir))
+
+
+def feed_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months by which each feed lags behind the newest published month."""
+    return M.feed_staleness(Landing.read(spark, tables_dir))

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.contracts import RENT, SALE
 from pricelake.functions.labels import months_since_2008
+from pricelake.operators.ranks import value_ranks
 from pricelake.operators.timeseries import (
     SERIES,
     pct_change,
@@ -283,15 +284,13 @@ def drawdown_from_peak(series: DataFrame) -> DataFrame:
 
 def city_rank_by_month(series: DataFrame) -> DataFrame:
     """Rank cities by Total price per m2 within each market and month (1, 2, 2, 4)."""
-    rows = _total(series)
-    month = Window.partitionBy("market", "period")
-    return rows.select(
-        "market",
-        "period",
-        "city_code",
-        "price_m2",
-        F.rank().over(month.orderBy(F.col("price_m2").desc())).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(month).alias("n_cities"),
+    month = ["market", "period"]
+    rows = _total(series).select(*month, "city_code", "price_m2")
+    ranks = value_ranks(rows, month, "price_m2").withColumnRenamed("value", "price_m2")
+    sizes = rows.groupBy(*month).agg(F.count(F.lit(1)).alias("n_cities"))
+    dearer = F.col("n_cities") - F.col("n_below") - F.col("n")
+    return rows.join(ranks, [*month, "price_m2"]).join(sizes, month).select(
+        "market", "period", "city_code", "price_m2", (dearer + 1).cast("int").alias("rank"), "n_cities"
     )
 
 
@@ -362,40 +361,67 @@ def index_rechain(series: DataFrame) -> DataFrame:
 
 
 #: Months after which a price counts half as much in a forecast.
-FORECAST_HALF_LIFE = 24
+FORECAST_HALF_LIFE = 12
 #: Pulls the trend of very short histories towards no change; hardly felt beyond a year of months.
 FORECAST_TREND_PRIOR = 12.0
+WEIGHTED_SUMS = ("sw", "sx", "sy", "sxx", "sxy")
+
+
+def _with_weighted_terms(rows: DataFrame) -> DataFrame:
+    """``rows`` with the terms whose sums give a trend of ln(price) that weighs recent months more.
+
+    Weights double every :data:`FORECAST_HALF_LIFE` months, counted from a fixed month, so the same sums
+    serve any last month: only their common factor differs.
+    """
+    x, y = months_since_2008(F.col("period")).cast("double"), F.ln("price_m2")
+    w = F.pow(F.lit(2.0), x / FORECAST_HALF_LIFE)
+    terms = (w, w * x, w * y, w * x * x, w * x * y)
+    return rows.select("*", x.alias("x"), *[term.alias(name) for name, term in zip(WEIGHTED_SUMS, terms)])
 
 
-def price_forecast(series: DataFrame, horizon: int = 12, half_life: int = FORECAST_HALF_LIFE) -> DataFrame:
+def _monthly_trend(last: Column) -> Column:
+    """The growth of ln(price) per month, from weighted sums up to month ``last``."""
+    factor = F.pow(F.lit(2.0), -last / FORECAST_HALF_LIFE)
+    both, along = F.expr("sxy - sx * sy / sw"), F.expr("sxx - sx * sx / sw")
+    return factor * both / (factor * along + FORECAST_TREND_PRIOR)
+
+
+def price_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     """Next ``horizon`` months of each city's Total price per m2, per market.
 
-    Method: a log-linear trend over the whole history, in which a month weighs half as much as one
-    ``half_life`` months later, extrapolated from the last observed month.  The fit is a handful of weighted
-    sums per series.  One row per city, market and forecast month, with the fitted monthly growth and the
-    number of months used.  Every series with a price above zero gets a forecast; a single month is carried on.
+    Method: the last price goes on growing at the rate of a log-linear trend over the whole history, in which a month weighs half as
+    much as one :data:`FORECAST_HALF_LIFE` months later.  :func:`forecast_backtest` shows how well that worked.
+    One row per city, market and forecast month, with the monthly growth and the number of months used.
+    Every series with a price above zero gets a forecast; a single month is carried on.
     """
-    rows = _total(series).where(F.col("price_m2") > 0)
-    keys = ["city_code", "city_name", "market"]
-    last = rows.groupBy("city_code", "market").agg(F.max("period").alias("last_period"))
-    x = (months_since_2008(F.col("period")) - months_since_2008(F.col("last_period"))).cast("double")
-    weighted = rows.join(last, ["city_code", "market"]).select(
-        *keys, "last_period", x.alias("x"), F.ln("price_m2").alias("y"), F.pow(F.lit(0.5), -x / half_life).alias("w")
-    )
-    w, x, y = F.col("w"), F.col("x"), F.col("y")
-    sums = weighted.groupBy(*keys, "last_period").agg(
-        F.count(F.lit(1)).alias("n_used"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
-        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
-    )
-    fit = sums.withColumn(
-        "slope", F.expr("sxy - sx * sy / sw") / (F.expr("sxx - sx * sx / sw") + FORECAST_TREND_PRIOR)
-    ).withColumn("level", F.expr("(sy - slope * sx) / sw"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    rows = _with_weighted_terms(_total(series).where(F.col("price_m2") > 0))
+    sums = rows.groupBy("city_code", "city_name", "market").agg(
+        F.count(F.lit(1)).alias("n_used"), F.max("period").alias("last_period"), F.max("x").alias("last"),
+        F.max_by("price_m2", "x").alias("last_price"), *[F.sum(c).alias(c) for c in WEIGHTED_SUMS],
+    )
+    ahead = sums.withColumn("slope", _monthly_trend(F.col("last"))).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return ahead.select(
-        *keys,
+        "city_code", "city_name", "market",
         F.add_months("last_period", F.col("horizon")).alias("period"),
         "horizon",
-        F.exp(F.col("level") + F.col("slope") * F.col("horizon")).alias("forecast_price_m2"),
+        (F.col("last_price") * F.exp(F.col("slope") * F.col("horizon"))).alias("forecast_price_m2"),
         ((F.exp(F.col("slope")) - 1) * 100).alias("monthly_growth_pct"),
         "n_used",
     )
+
+
+def forecast_backtest(series: DataFrame) -> DataFrame:
+    """Each published price beside the forecast that was possible at the start of its year, and the last price known then.
+
+    The forecast's sums over all earlier years are running sums, so no year needs a fit of its own.
+    """
+    rows = _with_weighted_terms(_total(series).where(F.col("price_m2") > 0)).withColumn("yr", F.year("period"))
+    earlier = Window.partitionBy("market", "city_code").orderBy("yr").rangeBetween(Window.unboundedPreceding, -1)
+    known = rows.select(
+        "city_code", "market", "period", "x", F.col("price_m2").alias("actual"), F.max("x").over(earlier).alias("last"),
+        F.max_by("price_m2", "x").over(earlier).alias("naive"), *[F.sum(c).over(earlier).alias(c) for c in WEIGHTED_SUMS],
+    ).where(F.col("last").isNotNull())
+    forecast = F.col("naive") * F.exp(_monthly_trend(F.col("last")) * (F.col("x") - F.col("last")))
+    return known.withColumn("forecast", forecast).select(
+        "city_code", "market", "period", "actual", "naive", "forecast", (100 * (F.col("forecast") / F.col("actual") - 1)).alias("error_pct")
+    )

@@ -13,7 +13,7 @@ then read with their cells, and only the asked measures are parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.contracts import FAMILIES, MEASURE_NAMES, RENT, SEGMENTS
@@ -54,28 +54,48 @@ def current_places(labels: DataFrame) -> DataFrame:
     files = labels.select("feed_id", "modified_at", "delivery_id").distinct()
     versions = files.select("delivery_id", F.row_number().over(newest).cast("bigint").alias("version_no"))
     dated = with_period(labels.select("feed_id", "delivery_id", "line_no", "data"), "data").where(F.col("period").isNotNull())
-    return _newest_places(dated.join(versions, "delivery_id"))
+    return _newest_places(dated.join(versions, "delivery_id").withColumn("line_order", F.shiftleft("version_no", 32) + F.col("line_no")))
 
 
-def _newest_places(dated: DataFrame) -> DataFrame:
-    order = F.shiftleft("version_no", 32) + F.col("line_no")
-    newest = dated.groupBy("feed_id", "period").agg(
-        F.max_by("delivery_id", order).alias("delivery_id"), F.max(order).alias("line_order")
+def _newest_places(labels: DataFrame) -> DataFrame:
+    newest = labels.groupBy("feed_id", "period").agg(
+        F.max_by("delivery_id", "line_order").alias("delivery_id"), F.max("line_order").alias("line_order")
     )
-    return newest.select("delivery_id", F.col("line_order").bitwiseAND(0xFFFFFFFF).cast("int").alias("line_no"), "period")
+    return newest.select("delivery_id", line_number(F.col("line_order")).alias("line_no"), "period")
 
 
-def current_lines(landing: Landing, names: list[str]) -> DataFrame:
-    """The current line of every feed and month: file columns, line_no, period and the cells ``names`` as text."""
-    layout = file_layout(landing)
+def line_number(line_order: Column) -> Column:
+    """The line number that a ``line_order`` ends with."""
+    return line_order.bitwiseAND(0xFFFFFFFF).cast("int")
+
+
+def current_labels(landing: Landing, *file_columns: Column, sameness: Column | None = None) -> DataFrame:
+    """Every data line in numbers: feed_id, delivery_id, period, line_order, ``file_columns`` and ``sameness``.
+
+    ``line_order`` is greater for a newer line of a feed, by (modified_at, delivery_id, line_no).
+    """
     newest = Window.partitionBy("feed_id").orderBy("modified_at", "delivery_id")
-    files = layout.select("delivery_id", "feed_id", "pos_data", F.row_number().over(newest).cast("bigint").alias("version_no"))
-    lines = later_lines(landing.feed_lines, unique=False)
+    files = file_layout(landing).select(
+        "delivery_id", "feed_id", "pos_data", F.row_number().over(newest).cast("bigint").alias("version_no"), *file_columns
+    )
     first = F.when(F.col("pos_data") == 1, first_field(F.col("line"))).otherwise(field(F.split("line", ";", -1), "data"))
-    labels = lines.join(files, "delivery_id").select("feed_id", "delivery_id", "version_no", "line_no", first.alias("data"))
-    places = _newest_places(with_period(labels, "data").where(F.col("period").isNotNull()))
+    order = (F.shiftleft("version_no", 32) + F.col("line_no")).alias("line_order")
+    lines = later_lines(landing.feed_lines, unique=False).join(files, "delivery_id").withColumn("line_order", order)
+    kept = [c for c in lines.columns if c not in ("line", "line_no", "pos_data", "version_no")]
+    same = [] if sameness is None else [sameness.alias("sameness")]
+    return with_period(lines.select(*kept, *same, first.alias("data")), "data").where(F.col("period").isNotNull())
+
+
+def cells_at(landing: Landing, places: DataFrame, names: list[str] = MEASURE_NAMES) -> DataFrame:
+    """The lines at ``places`` (delivery_id, line_no and more) with their file's columns and the cells ``names``."""
     # Copies of a line are equal, so they end here.
-    return bind_lines(lines.join(places, ["delivery_id", "line_no"]).distinct(), layout, names)
+    lines = later_lines(landing.feed_lines, unique=False).join(places, ["delivery_id", "line_no"]).distinct()
+    return bind_lines(lines, file_layout(landing), names)
+
+
+def current_lines(landing: Landing, names: list[str]) -> DataFrame:
+    """The current line of every feed and month: file columns, line_no, period and the cells ``names`` as text."""
+    return cells_at(landing, _newest_places(current_labels(landing)), names)
 
 
 def parsed_measures(names: list[str] = MEASURE_NAMES, to: str = "double") -> list:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import display_name
@@ -40,6 +40,10 @@ class Landing:
             load_manifest=spark.read.parquet(f"{base}/load_manifest.parquet"),
         )
 
+    def listed(self, condition: Column) -> "Landing":
+        """The landing area with only those file versions whose listing row meets ``condition``."""
+        return Landing(self.feeds, self.deliveries.where(condition), self.feed_lines, self.load_manifest)
+
     def write(self, tables_dir: str) -> None:
         """Store the landing tables in a new folder, where every job can read them.
 
