@@ -166,7 +166,9 @@ def test_leaders_move_first(spark):
     got = {r["city_code"]: r for r in M.trend_lead_lag(series(spark, rows)).collect()}
     assert (got["first"]["lead_months"], got["first"]["n_pairs"]) == (4, 86) and got["first"]["corr"] > 0.999
     assert got["first"]["corr_same_month"] < 0.95 and got["flat"]["lead_months"] is None
-    assert got["c0"]["lead_months"] == 0
+    own, rest = np.array([wave(m) for m in range(90)]), np.array([(wave(m + 4) + 2 * wave(m) + 1) / 4 for m in range(90)])
+    later = {s: np.corrcoef(own[max(0, -s) : 90 - max(0, s)], rest[max(0, s) : 90 - max(0, -s)])[0, 1] for s in range(-12, 13)}
+    assert got["c0"]["lead_months"] == max(later, key=later.get) and math.isclose(got["c0"]["corr"], max(later.values()))
 
 
 def test_premium_and_yield(spark):
