@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import (
-    bpe, embedding_links, encoding, graph_index, near_duplicates, packing, secrets, sharding, token_files, toxicity, url_templates,
+    bpe, embedding_links, encoding, graph_index, license_scan, near_duplicates, packing, secrets, sharding, token_files, toxicity, url_templates,
 )
 from pricelake.session import new_run_dir
 
@@ -103,3 +103,13 @@ def sharded_documents(spark: SparkSession, tables: str, shards: int = 8, seed: i
     return sharding.with_slots(sized).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), sharding.shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard")
     )
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that every document states, by phrases and by the words of known notices."""
+    found = license_scan.find_licenses(_table(spark, tables, "documents").select("doc_id", "text"))
+    part = F.col("licenses")
+    return found.select(
+        "doc_id", part["n_words"].alias("n_words"), part["n_phrases"].alias("n_base"), part["first_word"].alias("first_word"), part["last_word"].alias("last_word"),
+        F.array_join(part["phrase_labels"], ",").alias("base_labels"), F.array_join(part["labels"], ",").alias("labels"), part["score"].alias("score"),
+    )
