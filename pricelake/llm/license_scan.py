@@ -23,8 +23,9 @@ LETTERS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{LETTERS}]+"
 SENTENCE_END = r"[.!?;:]\s+|\n\s*\n"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Longer sentences are looked at in windows of twice so many words that overlap by half; no notice may be longer.
-MOST_WORDS = 32
+#: Sentences are looked at in windows that overlap by half, so that any passage of so many words lies in one of them.
+#: Each notice has the shortest that hold it, which keeps scattered words from looking like a notice.
+PASSAGES = (8, 16, 32)
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -64,14 +65,24 @@ def _phrase(words: list[str]) -> str:
     return f"(?i)(?<![^{LETTERS}])" + f"[{LETTERS}]+".join(words) + f"(?![^{LETTERS}])"
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+def _n_words(text: Column) -> Column:
+    """The number of words.  Cutting at what lies between words is much faster than looking for words."""
+    parts = F.split(text, f"[{LETTERS}]+", -1)
+    empty = lambda part: F.when(part == "", 1).otherwise(0)
+    return F.when(F.size(parts) < 2, 1 - empty(F.get(parts, F.lit(0)))).otherwise(
+        F.size(parts) - empty(F.get(parts, F.lit(0))) - empty(F.element_at(parts, -1))
+    )
+
+
+def _may_hold(lower: Column, words: list[str]) -> Column:
+    """Whether all words may occur in a text in small letters; a cheap test before looking for them as whole words."""
+    return reduce(lambda a, b: a & b, [lower.contains(w) for w in sorted(words, key=lambda w: -len(w))])
 
 
 def word_frequencies(text: Column, docs: DataFrame, words: list[str]) -> dict[str, int]:
     """The number of texts that each of some words occurs in; one row per given word reaches the driver."""
     known = F.array(*map(F.lit, words))
-    found = docs.select(F.explode(F.array_intersect(F.regexp_extract_all(_lower(text), F.lit(WORD), F.lit(0)), known)).alias("word"))
+    found = docs.select(F.explode(F.array_intersect(F.split(F.lower(text), f"[{LETTERS}]+", -1), known)).alias("word"))
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
@@ -84,7 +95,7 @@ def _literal_notice(label: str, ranks: list[int], share: float) -> Column:
 
 
 def find_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES, text: str = "text", share: float = 0.8
+    docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES, text: str = "text", share: float = 0.9
 ) -> DataFrame:
     """``docs`` with one more column ``licenses``: n_words, n_phrases, first_word, last_word, phrase_labels, labels and score.
 
@@ -96,22 +107,23 @@ def find_licenses(
     table gives no rows.  Whole texts are read, however long.  ``docs`` is read twice: once to count in how many texts each notice word occurs.
     """
     body = F.coalesce(docs[text], F.lit(""))
-    sets = [(label, sorted(set(words_of(notice)))) for label, sentences in notices.items() for notice in sentences]
-    if any(len(words_of(n)) > MOST_WORDS for sentences in notices.values() for n in sentences):
-        raise ValueError(f"a notice may have at most {MOST_WORDS} words; cut it into sentences")
-    vocabulary = sorted({w for _, words in sets for w in words})
+    sets = [(label, len(words_of(n)), sorted(set(words_of(n)))) for label, sentences in notices.items() for n in sentences]
+    if any(length > PASSAGES[-1] for _, length, _ in sets):
+        raise ValueError(f"a notice may have at most {PASSAGES[-1]} words; cut it into sentences")
+    vocabulary = sorted({w for _, _, words in sets for w in words})
     seen = word_frequencies(body, docs, vocabulary)
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (seen.get(w, 0), w)))}
-    known = [_literal_notice(label, sorted(rank[w] for w in words), share) for label, words in sets]
-    rarest = sorted({w for _, words in sets for w in sorted(words, key=rank.get)[: len(words) - math.ceil(share * len(words) - 1e-9) + 1]})
+    known = {length: [] for length in PASSAGES}
+    for label, length, words in sets:
+        known[next(p for p in PASSAGES if p >= length)].append(_literal_notice(label, sorted(rank[w] for w in words), share))
+    rarest = sorted({w for _, _, words in sets for w in sorted(words, key=rank.get)[: len(words) - math.ceil(share * len(words) - 1e-9) + 1]})
 
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     any_rare = f"(?i)(?<![^{LETTERS}])(?:{'|'.join(rarest)})(?![^{LETTERS}])"
 
-    def windows(sentence: Column) -> Column:
-        words = F.regexp_extract_all(_lower(sentence), F.lit(WORD), F.lit(0))
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - MOST_WORDS, F.lit(1)), F.lit(MOST_WORDS))
-        return F.transform(starts, lambda i: F.slice(words, i, 2 * MOST_WORDS))
+    def windows(words: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length, F.lit(1)), F.lit(length))
+        return F.transform(starts, lambda i: F.slice(words, i, 2 * length))
 
     def ranked(words: Column) -> Column:
         return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, lambda w: F.try_element_at(ranks, w)))))
@@ -125,34 +137,40 @@ def find_licenses(
         common = F.size(F.array_intersect(notice["ranks"], block))
         return F.when((size >= needed) & first.isNotNull(), F.when(left >= needed, F.when(common >= needed, common / F.size(notice["ranks"]))))
 
-    def matches(block: Column) -> Column:
-        rated = F.transform(F.array(*known), lambda n: F.struct(n["label"].alias("label"), contained(block, n).alias("share")))
+    def matches(block: Column, notices: list[Column]) -> Column:
+        rated = F.transform(F.array(*notices), lambda n: F.struct(n["label"].alias("label"), contained(block, n).alias("share")))
         return F.filter(rated, lambda m: m["share"].isNotNull())
 
     sentences = F.filter(F.split(body, SENTENCE_END, -1), lambda s: s.rlike(any_rare))
-    blocks = F.transform(F.flatten(F.transform(sentences, windows)), ranked)
+    words = F.transform(sentences, lambda s: F.regexp_extract_all(_lower(s), F.lit(WORD), F.lit(0)))
     nothing = F.array().cast("array<struct<label: string, share: double>>")
-    found = F.when(body.rlike(any_rare), F.flatten(F.transform(blocks, matches))).otherwise(nothing)
+    in_passages = lambda length, notices: F.flatten(
+        F.transform(F.flatten(F.transform(words, lambda w: windows(w, length))), lambda block: matches(ranked(block), notices))
+    )
+    may_match = reduce(lambda a, b: a | b, [F.col("__lower").contains(w) for w in rarest], F.lit(False))
+    found = F.when(may_match, F.concat(*[in_passages(length, notices) for length, notices in known.items() if notices])).otherwise(nothing)
 
     patterns = {_phrase(words_of(phrase)): label for phrase, label in phrases.items()}
     any_phrase = "|".join(patterns)
-    counts = [F.when(F.col("__phrase"), _count(body, p)).otherwise(0) for p in patterns]
-    first = F.when(F.col("__phrase"), _count(F.get(F.split(body, any_phrase, 2), F.lit(0)), WORD))
-    last = F.when(F.col("__phrase"), _count(F.regexp_extract(body, f"(?s)^(.*)(?:{any_phrase})", 1), WORD))
-    stated = F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(n > 0, F.lit(label)) for n, label in zip(counts, patterns.values())]))))
-    n_phrases = reduce(lambda a, b: a + b, counts, F.lit(0))
+    lower = F.col("__lower")
+    places = [F.when(_may_hold(lower, words_of(phrase)), F.regexp_count(body, F.lit(p))).otherwise(0) for phrase, p in zip(phrases, patterns)]
+    counts, n_phrases = F.col("__counts"), F.aggregate("__counts", F.lit(0), lambda a, b: a + b)
+    first = F.when(n_phrases > 0, _n_words(F.get(F.split(body, any_phrase, 2), F.lit(0))))
+    last = F.when(n_phrases > 0, _n_words(F.regexp_extract(body, f"(?s)^(.*)(?:{any_phrase})", 1)))
+    stated = F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(counts[i] > 0, F.lit(label)) for i, label in enumerate(patterns.values())]))))
     return (
-        docs.withColumn("__phrase", body.rlike(any_phrase))
+        docs.withColumn("__lower", F.lower(body))
+        .withColumn("__counts", F.array(*places))
         .withColumn("__found", found)
         .withColumn("__stated", stated)
         .withColumn(
             "licenses",
             F.struct(
-                _count(body, WORD).cast("long").alias("n_words"), n_phrases.cast("long").alias("n_phrases"),
+                _n_words(body).cast("long").alias("n_words"), n_phrases.cast("long").alias("n_phrases"),
                 first.cast("long").alias("first_word"), last.cast("long").alias("last_word"), F.col("__stated").alias("phrase_labels"),
                 F.array_sort(F.array_union("__stated", F.transform("__found", lambda m: m["label"]))).alias("labels"),
-                F.when(F.col("__phrase"), 1.0).otherwise(F.coalesce(F.array_max(F.transform("__found", lambda m: m["share"])), F.lit(0.0))).alias("score"),
+                F.when(n_phrases > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("__found", lambda m: m["share"])), F.lit(0.0))).alias("score"),
             ),
         )
-        .drop("__phrase", "__found", "__stated")
+        .drop("__lower", "__counts", "__found", "__stated")
     )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pricelake.llm.components import connected_components
 from pricelake.llm.shingles import U64, mixed, shingle_sets
 from pricelake.llm.storage import stored
+from pricelake.llm.workers import releasing
 from pricelake.session import new_run_dir
 
 #: Of two documents with similarity 0.8, one pair in 2700 shares no band.
@@ -74,7 +75,7 @@ def signatures(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
                     ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"],
                 )
 
-    return docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text")).mapInArrow(run, SIGNATURE)
+    return docs.select(docs[key].cast("long").alias("doc_id"), docs[text].alias("text")).mapInArrow(releasing(run), SIGNATURE)
 
 
 def _differing_bits(x: Column, y: Column) -> Column:
@@ -105,7 +106,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(releasing(run), "a long, b long")
 
 
 def near_duplicates(

@@ -174,8 +174,8 @@ def random_levels(candidates: DataFrame, false_share: float) -> DataFrame:
     return rated.where(within & sound).groupBy("length_class").agg(F.min("level").alias("least_level"))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1) -> DataFrame:
-    """``docs`` with one more column ``secrets``: spans (start, kind_no, end, kind) sorted by start.
+def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1, name: str = "secrets") -> DataFrame:
+    """``docs`` with one more column ``name``: spans (start, kind_no, end, kind) sorted by start.
 
     Null and empty texts give an empty list.  Rows are kept as they are, repeated ones and those with null
     keys too.  Kinds are those of :data:`KINDS` and ``random``; random strings that overlap a known span
@@ -202,7 +202,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     return (
         docs.withColumn("__levels", levels.scalar())
         .withColumn("__known", known_spans(body))
-        .withColumn("secrets", F.array_sort(F.concat("__known", _where(body, "random", F.filter(places, lambda s: clear(s) & passes(s))))))
+        .withColumn(name, F.array_sort(F.concat("__known", _where(body, "random", F.filter(places, lambda s: clear(s) & passes(s))))))
         .drop("__known", "__levels")
     )
 
@@ -217,7 +217,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
 
     Overlapping spans are masked as one.  Null texts stay null.
     """
-    found = find_secrets(docs, text)
+    found = find_secrets(docs, text, name="__secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, s: Column) -> Column:
@@ -229,7 +229,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
         )
 
     masked = F.aggregate(
-        "secrets", start, step,
+        "__secrets", start, step,
         lambda done: F.concat(done["out"], F.substring(found[text], done["at"] + 1, F.length(found[text]))),
     )
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(found[text])).drop("secrets")
+    return found.withColumn(text, F.when(F.size("__secrets") > 0, masked).otherwise(found[text])).drop("__secrets")

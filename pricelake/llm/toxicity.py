@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.storage import stored
+from pricelake.llm.workers import releasing
 from pricelake.session import new_run_dir
 
 BEGINNINGS = (4, 5, 6, 7, 8)
-CHUNKS_REMEMBERED = 1 << 18
+CHUNKS_REMEMBERED = 1 << 16
+#: Features counted in memory before their sums are passed on.
+FEATURES_SUMMED = 1 << 18
 #: Texts with equal feature counts score alike; so many scores are remembered per task.
-SCORES_REMEMBERED = 1 << 16
+SCORES_REMEMBERED = 1 << 14
 BLOCK = 64
+EXAMPLE_TASKS = 8
 #: Blocks looked at one by one; if more could matter, all are read in one go, which is faster.
 SINGLE_BLOCKS = 6
 #: Least log-likelihood ratio of a kept feature: by chance about one in ten million reaches it.
@@ -125,7 +129,7 @@ class ExampleIndex:
 
 def score_toxicity(
     docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    examples_per_class: int = 4000, most_features: int = 4096, neighbours: int = 15,
+    examples_per_class: int = 4000, neighbours: int = 15,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``score`` (0 to 1) and ``evidence``, the three nearest examples.
 
@@ -145,28 +149,39 @@ def score_toxicity(
         part = marked.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(examples_per_class)
         chosen = part if chosen is None else chosen.union(part)
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each feature the number of toxic and of other examples that have it, added up within the task."""
+        seen: tuple[Counter, Counter] = Counter(), Counter()
+
+        def flushed() -> pa.RecordBatch:
+            names = list(seen[0].keys() | seen[1].keys())
+            columns = [pa.array(names, pa.string()), *(pa.array([seen[i][f] for f in names], pa.int64()) for i in (1, 0))]
+            for counts in seen:
+                counts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["feature", "t", "o"])
+
         for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
-                found = [sorted({f for c in set((t or "").split()) for f in features_of(c)}) for t in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.string()))], ["id", "toxic", "text", "features"])
+            for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2)):
+                seen[toxic].update({f for c in set((text.as_py() or "").split()) for f in features_of(c)})
+                if len(seen[0]) + len(seen[1]) > FEATURES_SUMMED:
+                    yield flushed()
+        yield flushed()
 
     id_type = texts.schema["id"].dataType.simpleString()
     examples = texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).select("id", "toxic", "text")
-    examples.mapInArrow(listed, f"id {id_type}, toxic int, text string, features array<string>").write.parquet(f"{folder}/examples")
-    examples = spark.read.parquet(f"{folder}/examples")
+    examples = stored(examples, f"{folder}/examples")
 
     toxic, other = max(1, min(sizes.get(1, 0), examples_per_class)), max(1, min(sizes.get(0, 0), examples_per_class))
     # Twice the log-likelihood ratio of a feature's counts against equal shares in both classes.
     expected = (F.col("t") + F.col("o")) * toxic / (toxic + other)
     part = lambda seen, mean: F.when(seen > 0, seen * F.log(seen / mean)).otherwise(0.0)
     apart = 2 * (part(F.col("t"), expected) + part(F.col("o"), F.col("t") + F.col("o") - expected))
+    # The examples are few; in few tasks their common features add up before they are passed on.
+    sums = examples.coalesce(EXAMPLE_TASKS).mapInArrow(releasing(summed), "feature string, t long, o long")
     features = [
         r["feature"]
-        for r in examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-        .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")).withColumn("apart", apart)
-        .where(F.col("apart") >= LEAST_RATIO).orderBy(F.desc("apart"), "feature").limit(most_features).select("feature").collect()
+        for r in sums.groupBy("feature").agg(F.sum("t").alias("t"), F.sum("o").alias("o")).withColumn("apart", apart)
+        .where(F.col("apart") >= LEAST_RATIO).orderBy(F.desc("apart"), "feature").select("feature").collect()
     ]
 
     def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +192,18 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays(columns, ["id", "features", "counts"])
 
     # Whole texts are read for this table only; it holds a few numbers for each.
-    counted = stored(texts.mapInArrow(counts_of, f"id {id_type}, features array<int>, counts array<int>"), f"{folder}/counts")
-    known = dict(counted.select(F.explode("features").alias("feature")).groupBy("feature").count().collect())
+    counted = stored(texts.mapInArrow(releasing(counts_of), f"id {id_type}, features array<int>, counts array<int>"), f"{folder}/counts")
+
+    def texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many of the task's texts each feature occurs."""
+        seen = np.zeros(len(features), np.int64)
+        for batch in batches:
+            np.add.at(seen, batch.column(0).flatten().to_numpy(), 1)
+        feature = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(feature, pa.int32()), pa.array(seen[feature])], ["feature", "n"])
+
+    in_texts = counted.select("features").mapInArrow(texts_with, "feature int, n long")
+    known = dict(in_texts.groupBy("feature").agg(F.sum("n")).collect())
     idf = np.log((1 + counted.count()) / (1 + np.array([known.get(i, 0) for i in range(len(features))], float))) + 1
 
     def example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +213,7 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([[x for p in f for x in p] for f in found], pa.list_(pa.int32()))], ["id", "toxic", "counts"])
 
     rows = sorted(
-        examples.select("id", "toxic", "text").mapInArrow(example_counts, f"id {id_type}, toxic int, counts array<int>").collect(),
+        examples.select("id", "toxic", "text").mapInArrow(releasing(example_counts), f"id {id_type}, toxic int, counts array<int>").collect(),
         key=lambda r: r["id"],
     )
     per_row = {1: sizes.get(1, 0) / toxic, 0: sizes.get(0, 0) / other}
@@ -215,4 +240,4 @@ def score_toxicity(
             yield pa.RecordBatch.from_arrays(columns, ["id", "score", "evidence"])
 
     schema = f"id {id_type}, score double, evidence array<struct<id: {id_type}, cosine: double, toxic: int>>"
-    return counted.mapInArrow(scored, schema).withColumnRenamed("id", key)
+    return counted.mapInArrow(releasing(scored), schema).withColumnRenamed("id", key)
