@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.plans import landing as LP
+from pricelake.plans import pipeline as P
 from pricelake.plans import quality as Q
+from pricelake.plans.bronze import BRONZE_COLUMNS
 from pricelake.plans.bronze import header_check as build_header_check
 from pricelake.sinks import Lake
+from pricelake.sources.files import land_listed_files
 from pricelake.sources.landing import Landing, feed_dimension
 
 
@@ -83,3 +86,17 @@ def city_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_landing_volume_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, bytes and feeds listed per day, computed in one batch over the listing."""
     return LP.daily_volume(_landing(spark, tables_dir).deliveries)
+
+
+def load_feed_folder(spark: SparkSession, folder: str, feeds: DataFrame, files: DataFrame) -> DataFrame:
+    """Load the feed files of a folder, as uploaded, into listing, lines and bronze tables; returns the bronze rows.
+
+    ``files`` states each file's path within the folder, feed_id and encoding.  Fails naming the file and header when a
+    required header is missing or matched twice.
+    """
+    lake = Lake.fresh(spark, "feed_folder")
+    landed = land_listed_files(spark, folder, feeds, files)
+    lake.write(landed.deliveries, "deliveries")
+    lake.write(landed.feed_lines, "feed_lines")
+    P.write_bronze(lake, P.bronze_with_files(Landing(feeds, lake.read("deliveries"), lake.read("feed_lines"))))
+    return P.read_bronze(lake).select("path", *[c for c in BRONZE_COLUMNS if c != "delivery_id"])

@@ -10,6 +10,8 @@ the file versions that all layers hold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,3 +152,15 @@ def gold_coverage(lake: Lake, landing: Landing) -> DataFrame:
             ).select(F.lit(GOLD_NAMES[market]).alias("gold"), "*")
         )
     return parts[0].unionByName(parts[1])
+
+
+def table_report(lake: Lake) -> DataFrame:
+    """What each layer's table holds: table_name, n_rows, last_period and avg_price (the mean Total price)."""
+    rows, latest = F.count(F.lit(1)).alias("n_rows"), F.max("period").alias("last_period")
+    reports = [lake.read(BRONZE).agg(rows).select("*", F.lit(None).cast("date").alias("last_period"), F.lit(None).cast("double").alias("avg_price"))]
+    names = [BRONZE]
+    for name_of, read in ((silver_table, read_silver), (gold_table, read_gold)):
+        for market in MARKETS:
+            names.append(name_of(market))
+            reports.append(read(lake, market).agg(rows, latest, F.avg("preco_medio_m2_total").alias("avg_price")))
+    return reduce(DataFrame.unionByName, [r.withColumn("table_name", F.lit(n)) for r, n in zip(reports, names)])

@@ -90,3 +90,53 @@ class Lake:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
+
+
+#: A property of every database that holds a set of tables made here; others are never written to.
+OWNED = "pricelake.tables"
+
+
+class NamedLake(Lake):
+    """A lake whose tables lie in the session's catalog under a database name, so that later runs find them again.
+
+    Writing replaces a table's rows in place; no second copy stays.  Only databases that this class created are
+    written to.
+    """
+
+    @classmethod
+    def of(cls, spark: SparkSession, name: str, fmt: str = "parquet") -> "NamedLake":
+        """The set of tables called ``name``, which is created if there is none."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` WITH DBPROPERTIES ('{OWNED}' = 'true')")
+        described = spark.sql(f"DESCRIBE DATABASE EXTENDED `{name}`").where("info_name = 'Properties'").first()
+        if described is None or OWNED not in described["info_value"]:
+            raise ValueError(f"the database {name} holds other tables; choose another name")
+        return cls(spark, name, fmt)
+
+    def path(self, name: str) -> str:
+        return f"`{self.root}`.`{name}`"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.path(name))
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.table(self.path(name))
+
+    def write(
+        self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: tuple[str, ...] = (), replace_partitions: bool = False
+    ) -> None:
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        if replace_partitions and self.exists(name):
+            self._replace_partitions(df.select(*self.read(name).columns), name)
+        else:
+            df.write.format(self.fmt).mode(mode).partitionBy(*partition_by).saveAsTable(self.path(name))
+
+    def _replace_partitions(self, df: DataFrame, name: str) -> None:
+        # Inserting by table name takes this from the session, not from the writer.
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            df.write.mode("overwrite").insertInto(self.path(name))
+        finally:
+            self.spark.conf.set(mode, before)

@@ -18,20 +18,33 @@ from pyspark.sql import functions as F
 from pricelake.sources.landing import Landing
 
 
+def _files_below(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` that hold anything: path within it, size_bytes, modified_at and content."""
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    path = F.substring(F.col("path"), F.instr("path", root) + len(root), F.length("path"))
+    return files.select(path.alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"), "content")
+
+
+def _numbered_lines(texts: DataFrame, line_end: str) -> DataFrame:
+    """One row per line of ``text``, numbered from 1, with the other columns kept."""
+    kept = [c for c in texts.columns if c != "text"]
+    cut = texts.select(*kept, F.split("text", line_end, -1).alias("lines"))
+    # What follows the last line end is a line only if it isn't empty.
+    ended = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+    return cut.select(*kept, F.posexplode(ended).alias("line_no", "line")).withColumn("line_no", F.col("line_no") + 1)
+
+
 def land_files(spark: SparkSession, folder: str, feeds: DataFrame, listed_at: datetime | None = None) -> Landing:
     """The files below ``folder`` as landing tables: one listing row per file, one row per line.
 
     A file belongs to the feed whose ``landing_dir``, relative to ``folder``, holds it and whose market
     stands in its name, as in ``sp_venda.csv`` or ``sp_venda_202403.csv``; other files get no feed, and
     Spark's readers pass over empty ones.  Text is UTF-8, or Latin-1 where it isn't valid UTF-8.  A file is one row until it is cut into lines, which
-    suits monthly series: even decades of them take well under a megabyte.
+    suits monthly series: even decades of them take well under a megabyte.  Where each file's feed and encoding are known,
+    use :func:`land_listed_files`.
     """
-    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    path = F.substring(F.col("path"), F.instr("path", root) + len(root), F.length("path"))
-    files = files.select(path.alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"), "content")
-    files = files.withColumn("delivery_id", F.xxhash64("path", "size_bytes", "modified_at"))
-
+    files = _files_below(spark, folder).withColumn("delivery_id", F.xxhash64("path", "size_bytes", "modified_at"))
     owners = feeds.select("feed_id", F.col("landing_dir").alias("_dir"), F.col("market").alias("_market"))
     listing = files.select(
         "delivery_id", "path", "size_bytes", "modified_at", F.lit(listed_at or datetime.now()).alias("listed_at"),
@@ -41,14 +54,26 @@ def land_files(spark: SparkSession, folder: str, feeds: DataFrame, listed_at: da
     deliveries = listing.join(owners, ["_dir", "_market"], "left").select(
         "delivery_id", "feed_id", "path", "size_bytes", "modified_at", "listed_at"
     )
-
     plain = F.col("content").cast("string")
     text = F.when(F.is_valid_utf8(plain), plain).otherwise(F.decode("content", "ISO-8859-1"))
-    lines = files.select("delivery_id", "path", F.split(text, r"\r\n|\n|\r", -1).alias("lines"))
-    # What follows the last line break is a line only if it isn't empty.
-    ended = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
-    feed_lines = lines.select("delivery_id", "path", F.posexplode(ended).alias("line_no", "line"))
-    return Landing(feeds, deliveries, feed_lines.withColumn("line_no", F.col("line_no") + 1))
+    return Landing(feeds, deliveries, _numbered_lines(files.select("delivery_id", "path", text.alias("text")), r"\r\n|\n|\r"))
+
+
+def land_listed_files(
+    spark: SparkSession, folder: str, feeds: DataFrame, files: DataFrame, listed_at: datetime | None = None
+) -> Landing:
+    """The files that ``files`` lists (path within ``folder``, feed_id, encoding) as landing tables.
+
+    Every listed file has a row in the listing, with size 0 if it is empty or missing.  Text is read in the encoding stated, and
+    only a line feed ends a line, so a carriage return stays in its cell.  Files that aren't listed are left alone.
+    """
+    found = files.join(_files_below(spark, folder), "path", "left").withColumn("delivery_id", F.xxhash64("path"))
+    deliveries = found.select(
+        "delivery_id", "feed_id", "path", F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"), "modified_at",
+        F.lit(listed_at or datetime.now()).alias("listed_at"),
+    )
+    texts = found.where(F.col("content").isNotNull()).select("delivery_id", "path", F.expr("decode(content, encoding)").alias("text"))
+    return Landing(feeds, deliveries, _numbered_lines(texts, "\n"))
 
 
 def read_feed_files(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:

@@ -6,8 +6,9 @@ All files and prices here are made up for the tests.
 import pytest
 
 from pricelake.contracts import RENT, SALE
+from pricelake.jobs import landing as landing_jobs
 from pricelake.jobs import layers
-from pricelake.sources.files import land_files, read_feed_files, read_plain_csv
+from pricelake.sources.files import land_files, land_listed_files, read_feed_files, read_plain_csv
 
 SEGMENTS = ("Total", "1D", "2D", "3D", "4D")
 FEEDS = """feed_id long, city_code string, city_name string, market string, landing_dir string, file_style string,
@@ -65,3 +66,30 @@ def test_single_files_as_tables(spark, folder):
     sale = read_feed_files(spark, f"{folder}/landing/aa/aa_venda.csv", encoding="ISO-8859-1")
     assert [(r["Data"], r["Preço médio (R$/m²) 4D"]) for r in sale.collect()] == [("março, 2008", "19,50")]
     assert [tuple(r) for r in read_plain_csv(spark, f"{folder}/landing/aa/leia-me.txt").collect()] == [("a", "b")]
+
+
+def test_listed_files_are_read_in_their_encoding(spark, tmp_path):
+    names = ["Data", *headers("Numero-indice", "Var. mensal (%)", "Var. em 12 meses (%)", "Preco medio (R$/m2)")]
+    # The cell is valid UTF-8, but the file is stated to be Latin-1; the last cell holds a quote mark and a carriage return.
+    odd = ["março, 2008", *["Ã©"] * 19, '"1,5\r']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/latin.csv").write_bytes(f"{';'.join(names)}\n\n{';'.join(odd)}\n".encode("latin-1"))
+    (tmp_path / "in/utf.csv").write_bytes(f"{';'.join(names)}\n{';'.join(odd)}".encode())
+    (tmp_path / "in/empty.csv").write_text("")
+    (tmp_path / "in/stray.csv").write_text("not listed")
+    feeds = spark.createDataFrame([(1, "aa", "Aa", SALE, "in", "snapshot", ", ", None)], FEEDS)
+    files = spark.createDataFrame([("in/latin.csv", 1, "ISO-8859-1"), ("in/utf.csv", 1, "UTF-8"), ("in/empty.csv", 1, "UTF-8")], "path string, feed_id long, encoding string")
+    sizes = {r["path"]: r["size_bytes"] for r in land_listed_files(spark, str(tmp_path), feeds, files).deliveries.collect()}
+    assert len(sizes) == 3 and sizes["in/empty.csv"] == 0 and sizes["in/latin.csv"] > 0
+    rows = {r["path"]: r for r in landing_jobs.load_feed_folder(spark, str(tmp_path), feeds, files).collect()}
+    assert {p: r["line_no"] for p, r in rows.items()} == {"in/latin.csv": 3, "in/utf.csv": 2}
+    for row in rows.values():
+        assert (row["data"], row["numero_indice_total"], row["preco_medio_m2_4D"]) == ("março, 2008", "Ã©", '"1,5\r')
+
+
+def test_a_folder_with_a_broken_header_is_refused(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("Data;Numero-indice Total;Numero-indice Total\nmaio, 2020;1;2\n")
+    feeds = spark.createDataFrame([(1, "aa", "Aa", SALE, "", "snapshot", ", ", None)], FEEDS)
+    files = spark.createDataFrame([("bad.csv", 1, "UTF-8")], "path string, feed_id long, encoding string")
+    with pytest.raises(Exception, match="bad header in bad.csv.*matched twice numero_indice_total"):
+        landing_jobs.load_feed_folder(spark, str(tmp_path), feeds, files)
