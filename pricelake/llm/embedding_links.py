@@ -19,22 +19,30 @@ from pricelake.llm.components import connected_components
 from pricelake.session import new_run_dir
 
 PART_BITS = 16
+CODE_BITS = 64
 
 
-def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """The sample's mean and the projection to ``bits`` coordinates whose signs are the code."""
     mean = sample.mean(axis=0)
     centred = sample - mean
     _, _, axes = np.linalg.svd(centred.T @ centred)
     axes = axes[:bits].T
     flat = centred @ axes
-    turn, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((axes.shape[1],) * 2))
+    turn, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((axes.shape[1],) * 2))
     for _ in range(rounds):
         left, _, right = np.linalg.svd(flat.T @ np.where(flat @ turn >= 0, 1.0, -1.0))
         turn = left @ right
     return mean, axes @ turn
 
 
+def learn_code(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's mean and a projection to :data:`CODE_BITS` coordinates; short vectors get several rotations."""
+    width = sample.shape[1]
+    turns = [learn_rotation(sample, min(CODE_BITS, width), seed=7 + i)[1] for i in range(-(-CODE_BITS // width))]
+    return sample.mean(axis=0), np.concatenate(turns, axis=1)[:, :CODE_BITS]
+
+
 def linked_vectors(
     vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
     least_cosine: float = 0.98, sample_rows: int = 20_000,
@@ -59,8 +67,7 @@ def linked_vectors(
     width = len(first[0])
     sample = np.array([v for v in first.to_pylist() if len(v) == width])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    bits = max(1, min(64, width))
-    mean, turn = learn_rotation(sample, bits)
+    mean, turn = learn_code(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,11 +75,11 @@ def linked_vectors(
             ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
             flat = lists.flatten().to_numpy()
             known = np.diff(ends) == width
-            codes = np.zeros((len(lists), 64), np.uint8)
+            codes = np.zeros((len(lists), CODE_BITS), np.uint8)
             if known.any():
                 x = np.stack([flat[a:b] for a, b in zip(ends[:-1][known], ends[1:][known])])
                 x = x / np.abs(x).max(axis=1, keepdims=True)
-                codes[known, :bits] = (x / np.linalg.norm(x, axis=1, keepdims=True) - mean) @ turn >= 0
+                codes[known] = (x / np.linalg.norm(x, axis=1, keepdims=True) - mean) @ turn >= 0
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.packbits(codes, axis=1).view(">i8")[:, 0].astype(np.int64))], [*batch.schema.names, "code"])
 
     distinct = usable.groupBy("label", "v").agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies"))
@@ -81,7 +88,7 @@ def linked_vectors(
     coded = spark.read.parquet(f"{folder}/codes")
 
     part = lambda p: F.shiftrightunsigned("code", p * PART_BITS).bitwiseAND((1 << PART_BITS) - 1)
-    parts = range(-(-bits // PART_BITS))
+    parts = range(CODE_BITS // PART_BITS)
     table = F.posexplode(F.array(*[part(3 - p) for p in parts])).alias("part", "bits")
     entries = coded.select("id", "label", table)
     near = F.explode(F.array(F.col("bits"), *[F.col("bits").bitwiseXOR(F.lit(1 << i)) for i in range(PART_BITS)])).alias("bits")

@@ -137,3 +137,17 @@ def test_nearest_vectors(spark):
         hits += len({i for _, i in true} & {i for _, i, _ in own})
         total += 10
     assert hits >= 0.95 * total
+
+
+def test_pairs_close_to_the_limit_are_linked_whatever_the_length(spark):
+    rng = np.random.default_rng(6)
+    for width in (8, 16, 64):
+        first = rng.normal(0, 1, (400, width))
+        first /= np.linalg.norm(first, axis=1, keepdims=True)
+        aside = rng.normal(0, 1, first.shape)
+        aside -= (aside * first).sum(axis=1, keepdims=True) * first
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        second = 0.981 * first + np.sqrt(1 - 0.981**2) * aside
+        rows = [(i, v.tolist(), i % 400) for i, v in enumerate(np.concatenate((first, second)))]  # each pair has a label of its own
+        got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links = 1").count()
+        assert got >= 0.97 * len(rows), width
