@@ -121,7 +121,7 @@ def nearest_vectors(
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller key.  A vector with the
     query's own key isn't its neighbour.  Vectors that are null, empty or zero, or hold null or non-finite
-    components, take no part, nor do rows with a null key or vectors of another length.  Equal vectors share one place in the graph.
+    components, take no part, nor do rows with a null key.  Only vectors of the query's length are its neighbours.  Equal vectors share one place in the graph.
     Repeated rows count once.  A shard's graph and ``block_rows`` queries are what a task holds at a time.
     """
     spark = vectors.sparkSession
@@ -141,10 +141,7 @@ def nearest_vectors(
     id_type = vectors.schema[key].dataType.simpleString()
 
     def build(group: pa.Table) -> pa.Table:
-        lists = group["v"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        width = int(np.bincount(lengths).argmax())
-        group = group.filter(pa.array(lengths == width))
+        width = group["width"][0].as_py()
         x = group["v"].combine_chunks().flatten().to_numpy().reshape(-1, width)
         edges, start = build_graph(x.astype(np.float32))
         row = {
@@ -156,11 +153,13 @@ def nearest_vectors(
 
     graph = f"shard int, width int, start int, ids array<array<{id_type}>>, vectors binary, edges binary"
     spread = F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int").alias("shard")
-    places.select(spread, "ids", "v").groupBy("shard").applyInArrow(build, graph).write.parquet(f"{folder}/graphs")
+    # Graphs take long to build, so they get partitions of their own however small their vectors are.
+    sharded = places.select(F.size("v").alias("width"), spread, "ids", "v").repartition(2 * shards, "width", "shard")
+    sharded.groupBy("width", "shard").applyInArrow(build, graph).write.parquet(f"{folder}/graphs")
 
     asked = sound(queries)
     blocks = max(1, -(-asked.count() // block_rows))
-    asked = asked.select("id", "v", F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int").alias("block"))
+    asked = asked.select("id", "v", F.size("v").alias("width"), F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int").alias("block"))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     stored = spark.read.schema(graph).parquet(f"{folder}/graphs").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
@@ -171,7 +170,6 @@ def nearest_vectors(
             row = graphs.to_pylist()[0]
             x = np.frombuffer(row["vectors"]).reshape(-1, row["width"])
             near_x, edges = x.astype(np.float32), np.frombuffer(row["edges"], np.int32).reshape(-1, DEGREE)
-            points = points.filter(pa.array(points["v"].combine_chunks().value_lengths().to_numpy() == row["width"]))
             for i in range(0, points.num_rows, BATCH):
                 part = points.slice(i, BATCH)
                 q = part["v"].combine_chunks().flatten().to_numpy().reshape(-1, row["width"])
@@ -184,7 +182,8 @@ def nearest_vectors(
                     found["score"] += [s for s, _ in close]
         return pa.table(found, types)
 
-    hits = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
+    together = ["width", "shard", "block"]
+    hits = stored.groupBy(*together).cogroup(asked.groupBy(*together)).applyInArrow(
         search, f"query_id {id_type}, vec_id {id_type}, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

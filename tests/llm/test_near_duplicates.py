@@ -151,3 +151,18 @@ def test_pairs_close_to_the_limit_are_linked_whatever_the_length(spark):
         rows = [(i, v.tolist(), i % 400) for i, v in enumerate(np.concatenate((first, second)))]  # each pair has a label of its own
         got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links = 1").count()
         assert got >= 0.97 * len(rows), width
+
+
+def test_vectors_of_each_length_have_neighbours(spark):
+    rng = np.random.default_rng(8)
+    points = [rng.normal(0, 1, 6 if i % 4 else 9) for i in range(400)]
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(points)], "vec_id long, embedding array<double>, width int")
+    found = {}
+    for r in nearest_vectors(rows, rows.where("vec_id < 12"), k=3).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert len(found) == 12
+    right = 0
+    for q, near in found.items():
+        alike = [i for i, v in enumerate(points) if i != q and len(v) == len(points[q])]
+        right += len(set(near) & set(sorted(alike, key=lambda i: np.linalg.norm(points[i] - points[q]))[:3]))
+    assert right >= 0.9 * 36
