@@ -8,8 +8,6 @@ in every shard, and the best results are ranked by exact distances.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
