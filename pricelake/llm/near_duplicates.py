@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm.components import connected_components
@@ -31,6 +31,8 @@ from pricelake.session import new_run_dir
 #: Of two documents with similarity 0.8, one pair in 2700 shares no band.
 BANDS, ROWS = 26, 6
 SKETCH_WORDS = 8  # of 64 bits
+#: Groups that the documents of one shingle set are spread over, so that no task meets all copies of a text.
+COPY_GROUPS = 256
 #: The sketch's estimate may lie this far below the wanted similarity: four times its spread.
 SKETCH_MARGIN = 0.14
 
@@ -109,6 +111,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(releasing(run), "a long, b long")
 
 
+def _ties(usable: DataFrame) -> DataFrame:
+    """Links (a, b) that tie together all documents with the same shingle set.
+
+    Copies are first tied to the smallest id of their group, then the groups' smallest ids to that of the whole set.
+    """
+    whole = ["digest", "n_shingles"]
+    group = [*whole, "part"]
+    copies = usable.select("doc_id", *whole, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_GROUPS)).alias("part"))
+    within = copies.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy(*group)).alias("b"))
+    heads = copies.groupBy(*group).agg(F.min("doc_id").alias("a"))
+    across = heads.select("a", F.min("a").over(Window.partitionBy(*whole)).alias("b"))
+    return within.union(across).where("a != b")
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -117,15 +133,14 @@ def near_duplicates(
     Documents are linked if their shingle sets' intersection is at least ``percent`` percent of the union.
     A component's id is its smallest ``doc_id``, whose document is the one to keep.  Texts without words
     link with nothing.  Rows that share a ``doc_id`` count as one document with several texts.  Rows with a null
-    ``doc_id`` link with nothing and have a null component; they are kept.  Only ``key`` and ``text`` are read.
+    ``doc_id`` link with nothing and have a null component; they are kept.  Texts of any length count whole, and an
+    empty table gives an empty one.  Only ``key`` and ``text`` are read.
     """
     folder = new_run_dir(docs.sparkSession, "near-duplicates")
 
     signed = stored(signatures(docs, key, text, words), f"{folder}/signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    members = usable.select(F.col("doc_id").alias("a"), "digest", "n_shingles").join(classes, ["digest", "n_shingles"])
-    same_set = members.select("a", F.col("id").alias("b"))
 
     chosen = usable.withColumnRenamed("doc_id", "id").join(classes, ["digest", "n_shingles", "id"])
     entries = chosen.select("id", "n_shingles", "copies", "sketch", F.posexplode("bands").alias("band", "value"))
@@ -171,7 +186,7 @@ def near_duplicates(
     )
     more = stored(_confirmed(across, texts, words, percent), f"{folder}/cross-links")
 
-    components = connected_components(same_set.union(links).union(more))
+    components = connected_components(_ties(usable).union(links).union(more))
     found = signed.join(components, signed.doc_id == components.node, "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))

@@ -95,7 +95,10 @@ def sharded_documents(spark: SparkSession, tables: str, shards: int = 8, seed: i
     path = new_run_dir(spark, "shards")
     documents = _table(spark, tables, "documents")
     sharding.write_shuffled(documents, path, shards, seed=seed)
-    written = spark.read.schema(f"{documents.select('doc_id', 'text').schema.simpleString()[7:-1].replace(':', ' ')}, bucket int, place int, shard int").parquet(path)
+    schema = documents.select("doc_id", "text").schema
+    for column in ("bucket", "place", "shard"):
+        schema = schema.add(column, "int")
+    written = spark.read.schema(schema).parquet(path)
     sized = written.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         "bucket", "place", "shard",

@@ -12,6 +12,7 @@ of the strings taken is expected not to be random.
 
 That needs many strings.  So that a single secret is found in any corpus, a string is also taken on its own
 evidence: if it passes the tests and is far less likely as words, names and numbers than as random letters.
+The evidence asked for grows with the logarithm of the number of strings tested, so that chance hits don't.
 
 Everything is built from SQL functions; no text leaves the JVM.
 """
@@ -43,9 +44,11 @@ ALPHABETS = {
 }
 PARTS = 8  # of an alphabet, for chi-squared
 LEVELS = 50  # steps in which p-values are counted
-#: Bits by which random letters must explain a lone string better; fewer than one in 2**20 strings drawn from the
-#: model of ordinary ones reaches that.
+#: Bits by which random letters must explain a lone string better, in a small corpus.  Of n strings drawn from the model
+#: of ordinary ones, fewer than n / 2**bits reach that many bits.
 LEAST_EVIDENCE = 20.0
+#: Bits asked for beyond log2(n): all strings tested together give one such chance hit in 2**10 corpora.
+SPARE_EVIDENCE = 10.0
 COMMON, RARE = "etaoinsrhldcum", "bfgjkpqvwxyz"  # nine of ten letters in ordinary strings are common ones
 SPAN = "array<struct<start: int, kind_no: int, end: int, kind: string>>"
 
@@ -156,7 +159,9 @@ def _level(p: Column) -> Column:
 
 
 def random_levels(candidates: DataFrame, false_share: float) -> DataFrame:
-    """For each length class the lowest level of p-values taken, from ``length_class`` and ``level``.
+    """For each length class its number of strings ``n`` and the lowest level of p-values taken, null if none is.
+
+    ``candidates`` holds each string's ``length_class`` and ``level``.
 
     Above a level lie N strings, of which R are expected to be random; the level is taken if (N - R) / N
     stays within ``false_share``.  Small classes get no benefit of the doubt: one more is added to N - R.
@@ -171,7 +176,7 @@ def random_levels(candidates: DataFrame, false_share: float) -> DataFrame:
     )
     within = (F.col("taken") - F.col("random") + 1) / F.col("taken") <= false_share
     sound = (F.col("level") > 0) | (F.col("n") <= 2 * F.col("own_random"))
-    return rated.where(within & sound).groupBy("length_class").agg(F.min("level").alias("least_level"))
+    return rated.groupBy("length_class").agg(F.min(F.when(within & sound, F.col("level"))).alias("least_level"), F.sum("n").alias("n"))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1, name: str = "secrets") -> DataFrame:
@@ -179,7 +184,8 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1,
 
     Null and empty texts give an empty list.  Rows are kept as they are, repeated ones and those with null
     keys too.  Kinds are those of :data:`KINDS` and ``random``; random strings that overlap a known span
-    are left out.  ``docs`` is read twice: once to count p-values by length over all texts.
+    are left out.  Texts of any length are searched whole, and an empty table gives an empty one.  ``docs`` is read
+    twice: once to count p-values by length over all texts.
     """
     body = F.coalesce(docs[text], F.lit(""))
     strings = lambda t: F.filter(F.regexp_extract_all(t, F.lit(CANDIDATE), F.lit(0)), lambda s: s.rlike("[0-9]"))
@@ -189,21 +195,22 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1,
         .select(_length_class(F.col("token")).alias("length_class"), _level(randomness(F.col("token"))).alias("level"))
     )
     # At most one row per length class, so a map of them goes along with every row.
-    levels = random_levels(candidates, false_share).agg(
-        F.map_from_entries(F.collect_list(F.struct("length_class", "least_level")))
+    evidence_asked = F.greatest(F.lit(LEAST_EVIDENCE), F.log2(F.sum("n")) + SPARE_EVIDENCE)
+    tested = random_levels(candidates, false_share).agg(
+        F.struct(F.map_from_entries(F.collect_list(F.struct("length_class", "least_level"))).alias("levels"), evidence_asked.alias("evidence"))
     )
     number = len(KINDS)
     places = _spans(body, CANDIDATE, "random", number)
     token = lambda s: F.substring(body, s["start"] + 1, s["end"] - s["start"])
-    among_many = lambda s: F.coalesce(F.element_at(F.col("__levels"), _length_class(token(s))), F.lit(LEVELS))
-    alone = lambda s: F.when(evidence(token(s)) >= LEAST_EVIDENCE, 1).otherwise(LEVELS)
+    among_many = lambda s: F.coalesce(F.element_at(F.col("__tested")["levels"], _length_class(token(s))), F.lit(LEVELS))
+    alone = lambda s: F.when(evidence(token(s)) >= F.col("__tested")["evidence"], 1).otherwise(LEVELS)
     passes = lambda s: token(s).rlike("[0-9]") & (_level(randomness(token(s))) >= F.least(among_many(s), alone(s)))
     clear = lambda s: ~F.exists(F.col("__known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return (
-        docs.withColumn("__levels", levels.scalar())
+        docs.withColumn("__tested", tested.scalar())
         .withColumn("__known", known_spans(body))
         .withColumn(name, F.array_sort(F.concat("__known", _where(body, "random", F.filter(places, lambda s: clear(s) & passes(s))))))
-        .drop("__known", "__levels")
+        .drop("__known", "__tested")
     )
 
 

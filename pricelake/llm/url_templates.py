@@ -3,7 +3,7 @@
 Rules of host and path decide the urls that they fit.  They also label them, and those labels judge the rest:
 
 1. For each host the paths form a tree.  A segment with too few of its parent's urls is a wildcard, so
-   ``/en/48213.html`` becomes ``/en/*``.
+   ``/en/48213.html`` becomes ``/en/*``.  The tree grows until no branch has enough urls to name another segment.
 2. Branches under one parent whose blocked shares don't differ beyond chance are merged.
 3. A branch is blocked if its blocked share is high.  The share is smoothed by that of the same template on all
    hosts, where each host counts once; so hosts without labels are judged by what is known of others.
@@ -11,6 +11,8 @@ Rules of host and path decide the urls that they fit.  They also label them, and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,38 +43,56 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
+def _with_templates(paths: DataFrame, folder: str, least_share: float, least_urls: int) -> DataFrame:
+    """``paths`` (host, parts, n, ...) with the ``template`` of every path.
+
+    Each level of the tree names its frequent segments.  A path is finished when it ends, or when all
+    branches are too small to name anything more; what is left of it is then wildcards.
+    """
+    finished, level = [], 0
+    growing = paths.withColumn("template", F.lit(""))
+    while True:
+        at = growing.withColumn("part", F.get("parts", F.lit(level)))
+        parents = at.groupBy("host", "template").agg(F.sum("n").alias("all"))
+        children = at.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("own"))
+        named = (
+            children.join(parents, ["host", "template"])
+            .where((F.col("own") >= least_urls) & (F.col("own") >= least_share * F.col("all")))
+            .select("host", "template", "part", F.lit(True).alias("named"))
+        )
+        step = F.when(F.col("part").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("named"), F.col("part")).otherwise("*")))
+        deeper = at.join(named, ["host", "template", "part"], "left").withColumn("template", F.concat("template", step))
+        reached = stored(deeper.drop("part", "named"), f"{folder}/level-{level}")
+        level += 1
+        growing = reached.where(F.size("parts") > level)
+        finished.append(reached.where(F.size("parts") <= level))
+        if growing.groupBy("host", "template").agg(F.sum("n").alias("all")).where(F.col("all") >= least_urls).isEmpty():
+            rest = F.expr(f"repeat('/*', size(parts) - {level})")
+            return reduce(DataFrame.unionByName, finished, growing.withColumn("template", F.concat("template", rest)))
+
+
 def judge_urls(
     pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url",
-    depth: int = 3, least_share: float = 0.02, least_urls: int = 5, smoothing: float = 5.0, blocked_share: float = 0.8,
+    least_share: float = 0.02, least_urls: int = 5, smoothing: float = 5.0, blocked_share: float = 0.8,
 ) -> DataFrame:
     """One row per row of ``pages``: ``key``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``blocked_share``.
 
     ``rules`` maps rules to ``allow`` or ``block``.  Null urls and urls without ``://`` have an empty host and path
-    and are judged like others.  Repeated rows are kept.  Only ``key`` and ``url`` are read.  Templates without
-    labelled urls on any host get the overall share, at most one half, which never blocks by itself.
+    and are judged like others.  Repeated rows are kept, and an empty table gives an empty one.  Urls of any length and
+    depth count whole.  Only ``key`` and ``url`` are read.  Templates without labelled urls on any host get the overall
+    share, at most one half, which never blocks by itself.
     """
     folder = new_run_dir(pages.sparkSession, "url-templates")
     blocks = [r for r, verdict in rules.items() if verdict == "block"]
     parsed = pages.select(pages[key].alias("id"), host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    parts = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, depth)
-    counted = (
+    parts = F.filter(F.split("path", "/"), lambda s: s != "")
+    paths = (
         ruled.select("host", parts.alias("parts"), "rule").groupBy("host", "parts")
         .agg(F.count("*").alias("n"), F.count("rule").alias("labelled"), F.count(F.when(F.col("rule").isin(blocks), 1)).alias("blocked"))
         .withColumn("template", F.lit(""))
     )
-    for level in range(depth):
-        at = counted.withColumn("part", F.get("parts", F.lit(level)))
-        children = at.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("own"))
-        parents = at.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        named = (
-            children.join(parents, ["host", "template"])
-            .where((F.col("own") >= least_urls) & (F.col("own") >= least_share * F.col("all")))
-            .select("host", "template", "part", F.lit(True).alias("named"))
-        )
-        step = F.when(F.col("part").isNull(), F.lit("")).otherwise(F.concat(F.lit("/"), F.when(F.col("named"), F.col("part")).otherwise("*")))
-        deeper = at.join(named, ["host", "template", "part"], "left").withColumn("template", F.concat("template", step))
-        counted = stored(deeper.drop("part", "named"), f"{folder}/level-{level}")
+    counted = _with_templates(paths, folder, least_share, least_urls)
 
     parent = F.regexp_replace("template", "/[^/]*((?:/[*])*)$", "$1")  # the last named segment goes
     branches = counted.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).withColumn("parent", parent)

@@ -81,6 +81,18 @@ def test_hosts_without_labels_are_judged_by_the_same_template_elsewhere(spark):
     assert verdicts == ["block"] * 6 + ["allow"] * 12
 
 
+def test_deep_branches_are_judged_apart(spark):
+    deep = "org/a/b/c/d/"
+    rules = {f"{deep}ads/": "block", f"{deep}news/": "allow"}
+    urls = [f"http://h{h}.{deep}{part}/x/{i}" for part in ("ads", "news") for h in range(30) for i in range(6)]
+    start = len(urls)
+    urls += [f"http://new.net/a/b/c/d/{part}/x/{i}" for part in ("ads", "news") for i in range(6)] + ["http://lone.net/" + "z/" * 300]
+    rows = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    late = sorted(rows, key=lambda r: r["page_id"])[start:]
+    assert [r["verdict"] for r in late] == ["block"] * 6 + ["allow"] * 7
+    assert late[0]["template"] == "/a/b/c/d/ads/x/*" and late[-1]["template"] == "/*" * 300
+
+
 def known(text):
     """The known kinds by Python's own patterns."""
     found = []
@@ -128,6 +140,14 @@ def test_a_single_random_string_is_found(spark):
     assert all(not [s for s in got[i] if s[3] == "random"] for i in range(1, len(ordinary) + 1))
 
 
+def test_evidence_asked_grows_with_the_number_of_strings(spark):
+    barely_random = "ej17j6tS7f5iSdbcelu6"  # made up for the test
+    ordinary = "see path/to/some/page/number/17/index " * 10
+    found = lambda others: secrets.find_secrets(table(spark, [barely_random, *[ordinary] * others])).where("doc_id = 0").first()["secrets"]
+    assert [s["kind"] for s in found(1)] == ["random"]
+    assert found(400) == []
+
+
 def test_shards_hold_every_row_once_in_shuffled_order(spark, tmp_path):
     rng = random.Random(7)
     texts = odd_texts() + [" ".join(words(rng, 20)) for _ in range(2000)] + ["same text"] * 700
