@@ -10,6 +10,7 @@ from pricelake.plans import pipeline as P
 from pricelake.plans import quality as Q
 from pricelake.plans.bronze import BRONZE_COLUMNS
 from pricelake.plans.bronze import header_check as build_header_check
+from pricelake.plans.feed_settings import infer_feed_settings as settings_from_files
 from pricelake.sinks import Lake
 from pricelake.sources.files import land_listed_files
 from pricelake.sources.landing import Landing, feed_dimension
@@ -73,6 +74,11 @@ def revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.revision_report(_landing(spark, tables_dir))
 
 
+def infer_feed_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings of every feed, worked out from its files alone."""
+    return settings_from_files(_landing(spark, tables_dir))
+
+
 def city_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display names shared by more than one city (unsafe as a key)."""
     names = feed_dimension(_landing(spark, tables_dir).feeds).select("city_name", "city_code")

@@ -35,6 +35,7 @@ BRONZE = "bronze"
 QUARANTINE = "quarantine"
 MANIFEST = "load_manifest"
 LOADED_FILES = "loaded_files"
+WITHDRAWN = "withdrawn_files"
 BRONZE_FILE_COLUMNS = ("path", "modified_at", "listed_at", "city_code", "city_name", "market", "thousands_mark")
 GOLD_NAMES = {SALE: "sale", RENT: "rent"}
 
@@ -125,8 +126,17 @@ def feed_files(landing: Landing) -> DataFrame:
     return unique_deliveries(landing.deliveries).where(F.col("feed_id").isNotNull()).select("delivery_id", "feed_id")
 
 
+def standing(lake: Lake, landing: Landing) -> Landing:
+    """The landing area without the files that were withdrawn from this lake."""
+    if not lake.exists(WITHDRAWN):
+        return landing
+    deliveries = landing.deliveries.join(lake.read(WITHDRAWN), "delivery_id", "left_anti").select(*landing.deliveries.columns)
+    return Landing(landing.feeds, deliveries, landing.feed_lines, landing.load_manifest)
+
+
 def build_all(lake: Lake, landing: Landing) -> None:
-    """Rebuild bronze, both silver and both gold tables from the whole landing area."""
+    """Rebuild bronze, both silver and both gold tables from the whole landing area, but for withdrawn files."""
+    landing = standing(lake, landing)
     write_bronze(lake, bronze_with_files(landing))
     bronze = read_bronze(lake)
     write_quarantine(lake, bronze)

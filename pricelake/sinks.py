@@ -79,6 +79,21 @@ class Lake:
             df = df.withColumn(CITY_BUCKET, city_bucket())
         self.write(df, name, mode, (CITY_BUCKET,), replace_partitions)
 
+    def replace_buckets(self, df: DataFrame, name: str, buckets: list[int], shrinking: bool = False) -> None:
+        """Replace the city buckets ``buckets`` of table ``name`` by the rows of ``df``, which all lie in them.
+
+        A bucket without rows in ``df`` keeps its old ones, unless ``shrinking``; looking for such buckets costs a pass over ``df``.
+        """
+        if CITY_BUCKET not in df.columns:
+            df = df.withColumn(CITY_BUCKET, city_bucket())
+        left = {r[0] for r in df.select(CITY_BUCKET).distinct().collect()} if shrinking else set(buckets)
+        self.write_by_city(df, name, replace_partitions=True)
+        for bucket in sorted(set(buckets) - left):
+            self._empty_bucket(name, bucket, self.spark.createDataFrame([], df.drop(CITY_BUCKET).schema))
+
+    def _empty_bucket(self, name: str, bucket: int, nothing: DataFrame) -> None:
+        nothing.write.format(self.fmt).mode("overwrite").save(f"{self.path(name)}/{CITY_BUCKET}={bucket}")
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
@@ -131,6 +146,10 @@ class NamedLake(Lake):
         else:
             df.write.format(self.fmt).mode(mode).partitionBy(*partition_by).saveAsTable(self.path(name))
 
+    def _empty_bucket(self, name: str, bucket: int, nothing: DataFrame) -> None:
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != CITY_BUCKET)
+        self.spark.sql(f"INSERT OVERWRITE {self.path(name)} PARTITION ({CITY_BUCKET} = {bucket}) SELECT {columns} FROM {{nothing}}", nothing=nothing)
+
     def _replace_partitions(self, df: DataFrame, name: str) -> None:
         # Inserting by table name takes this from the session, not from the writer.
         mode = "spark.sql.sources.partitionOverwriteMode"
