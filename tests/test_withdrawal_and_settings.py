@@ -11,7 +11,8 @@ from pricelake.plans import refresh as R
 from pricelake.plans import withdrawal as W
 from pricelake.plans.feed_settings import infer_feed_settings
 from pricelake.plans.series import series_long
-from pricelake.sinks import Lake
+from pricelake.session import unique_name
+from pricelake.sinks import Lake, NamedLake
 from pricelake.sources.landing import Landing
 from tests.conftest import data_dir
 from tests.test_pipeline_properties import same_rows
@@ -93,3 +94,16 @@ def test_settings_of_the_tables_equal_the_configured_ones(spark):
         feed = configured[r["landing_dir"], r["market"]]
         assert r["label_separator"] == feed["label_separator"]
         assert r["thousands_mark"] in (feed["thousands_mark"], None)
+
+
+def test_withdrawing_all_files_of_named_tables(spark):
+    landing = Landing.read(spark, data_dir("sf0.001"))
+    feed = landing.feeds.agg(F.min("feed_id")).first()[0]
+    small = Landing(landing.feeds.where(F.col("feed_id") == feed), landing.deliveries.where(F.col("feed_id") == feed), landing.feed_lines)
+    lake = NamedLake.of(spark, unique_name("withdrawal"))
+    P.build_all(lake, small)
+    assert P.read_bronze(lake).count() > 0
+    assert W.withdraw(lake, small, small.deliveries).count() > 0
+    for table in (P.BRONZE, P.LOADED_FILES, P.silver_table("venda"), P.gold_table("venda"), P.silver_table("aluguel"), P.gold_table("aluguel")):
+        assert lake.read(table).count() == 0
+    assert R.refresh(lake, small).count() == 0
