@@ -97,7 +97,7 @@ def sharded_documents(spark: SparkSession, tables: str, shards: int = 8, seed: i
     sharding.write_shuffled(documents, path, shards, seed=seed)
     schema = documents.select("doc_id", "text").schema
     for column in ("bucket", "place", "shard"):
-        schema = schema.add(column, "int")
+        schema = schema.add(column, "integer")
     written = spark.read.schema(schema).parquet(path)
     sized = written.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
