@@ -64,3 +64,11 @@ def test_registered_results_tell_ids_and_places(spark, tmp_path):
     for shard in range(8):
         slots = sorted(r["slot"] for r in shards if r["shard"] == shard)
         assert slots == list(range(len(slots)))
+
+
+def test_every_document_gets_a_shard(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "same text"), (4, "same text")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shards = queries.sharded_documents(spark, str(tmp_path), shards=2)
+    assert dict(shards.dtypes)["shard"] == "int"
+    assert sorted((r["doc_id"], r["size"]) for r in shards.collect()) == [(1, 1), (2, 1), (3, 10), (4, 10)]
