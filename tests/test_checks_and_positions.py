@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.functions.measures import cast_measure
 from pricelake.operators.reshape import with_position
 from pricelake.plans.bronze import checked_layout
+from pricelake.sources.landing import unique_lines
 
 
 def test_positions_have_no_gaps_and_follow_the_order(spark):
@@ -22,3 +24,17 @@ def test_bad_headers_stop_the_job(spark, missing, duplicated):
     layout = spark.createDataFrame([(1, "made/up.csv", missing, duplicated)], "delivery_id long, path string, missing array<string>, duplicated array<string>")
     with pytest.raises(Exception, match="bad header in made/up.csv"):
         checked_layout(layout).select("delivery_id").collect()
+
+
+def test_lines_join_their_files_without_moving_twice(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "x"), (1, "a", 1, "x"), (2, "b", 1, "y")], "delivery_id long, path string, line_no int, line string")
+    files = spark.createDataFrame([(1,), (2,)], "delivery_id long")
+    joined = unique_lines(lines).join(files.hint("merge"), "delivery_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, "a", 1, "x"), (2, "b", 1, "y")]
+
+
+def test_cells_with_any_white_space_are_numbers(spark):
+    cells = spark.createDataFrame([("  1.234,5 \t", "."), (" -0,25", None), ("1 2", None), ("1e5", None), ("　", None)], "raw string, mark string")
+    assert [r[0] for r in cells.select(cast_measure(F.col("raw"), F.col("mark"))).collect()] == [1234.5, -0.25, None, None, None]
