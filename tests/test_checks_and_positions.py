@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.measures import cast_measure
 from pricelake.operators.reshape import with_position
-from pricelake.plans.bronze import checked_layout
+from pricelake.plans.bronze import checked_layout, later_lines
 from pricelake.sources.landing import unique_lines
 
 
@@ -38,3 +38,13 @@ def test_lines_join_their_files_without_moving_twice(spark):
 def test_cells_with_any_white_space_are_numbers(spark):
     cells = spark.createDataFrame([("  1.234,5 \t", "."), (" -0,25", None), ("1 2", None), ("1e5", None), ("　", None)], "raw string, mark string")
     assert [r[0] for r in cells.select(cast_measure(F.col("raw"), F.col("mark"))).collect()] == [1234.5, -0.25, None, None, None]
+
+
+def test_repeated_lines_are_dropped_where_their_file_is_joined(spark):
+    rows = [(1, "a", 1, "head"), (1, "a", 2, "x"), (1, "a", 2, "x"), (1, "a", 3, ""), (2, "b", 2, "y")]
+    lines = spark.createDataFrame(rows, "delivery_id long, path string, line_no int, line string")
+    files = spark.createDataFrame([(1,), (2,)], "delivery_id long")
+    joined = later_lines(lines).join(files.hint("merge"), "delivery_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, 2, "x"), (2, 2, "y")]
