@@ -1,12 +1,16 @@
 """Positions in a total order, and checks that must stop a job."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake.contracts import MEASURE_NAMES
 from pricelake.functions.measures import cast_measure
 from pricelake.operators.reshape import with_position
 from pricelake.plans.bronze import checked_layout, later_lines
-from pricelake.sources.landing import unique_lines
+from pricelake.plans.series import parsed_measures, series_long
+from pricelake.sources.landing import Landing, unique_lines
 
 
 def test_positions_have_no_gaps_and_follow_the_order(spark):
@@ -48,3 +52,30 @@ def test_repeated_lines_are_dropped_where_their_file_is_joined(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
     assert sorted(tuple(r) for r in joined.collect()) == [(1, 2, "x"), (2, 2, "y")]
+
+
+def test_series_move_lines_by_file_alone(spark, tables_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        plan = series_long(Landing.read(spark, tables_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(delivery_id" in plan
+    assert not re.search(r"hashpartitioning\(delivery_id#\d+L, line_no#", plan)
+
+
+def test_the_jvm_compiles_the_code_that_parses_all_measures(spark):
+    numbers = [F.concat("id", F.lit(f"{i}.000,5")).alias(name) for i, name in enumerate(MEASURE_NAMES)]
+    adaptive = "spark.sql.adaptive.enabled"
+    spark.conf.set(adaptive, False)
+    try:
+        parsed = spark.range(3).select(F.lit(".").alias("thousands_mark"), *numbers).repartition(2).select(*parsed_measures())
+        stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set(adaptive, True)
+    assert sizes and max(sizes) < 8000  # longer methods are only interpreted
+    assert parsed.columns == MEASURE_NAMES
+    assert sorted(r[1] for r in parsed.collect()) == [1000.5, 11000.5, 21000.5]
