@@ -64,6 +64,8 @@ class TextEncoder(dict):
             if first["behavior"] != "Removed" or not first["invert"]:
                 raise ValueError("the tokenizer must be byte-level, or drop what its pattern doesn't match")
             pattern = first["pattern"]["Regex"]
+        # Contractions apart, the first thing that the pattern takes is a run of letters.
+        self.letters_are_word = next((p for p in pattern.split("|") if not p.startswith("'")), "") in (r"\p{L}+", r"[\p{L}]+")
         self.lower = config["normalizer"] is not None
         self.words = regex.compile(pattern).findall
         self.of_piece: dict[str, bytes] = {}
@@ -96,13 +98,19 @@ class TextEncoder(dict):
     def _ids(self, text: str) -> bytes:
         if not text:
             return b""
-        if max(text) < LATIN_END and not (self.special and "<" in text):
+        plain = text.isascii()
+        if plain and self.letters_are_word and text.isalpha():
+            word = text.lower() if self.lower else text
+            return self.of_piece.get(word) or self._new_piece(word)
+        if (plain or max(text) < LATIN_END) and not (self.special and "<" in text):
             words = self.words(text.lower() if self.lower else text)
             return b"".join([self.of_piece.get(w) or self._new_piece(w) for w in words])
         return b"".join(self._by_library(text))
 
     def _new_piece(self, word: str) -> bytes:
-        ids = self._pack(self.piece_ids(word.encode().decode("latin-1").translate(BYTE_LETTERS)))
+        # Letters and digits of ASCII are written as themselves.
+        letters = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = self._pack(self.piece_ids(letters))
         if len(self.of_piece) >= CHUNKS_REMEMBERED:
             self.of_piece.clear()
         self.of_piece[word] = ids

@@ -40,7 +40,7 @@ class WaveletMatrix:
             counts = np.bitwise_count(plane.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.int64)
             planes.append(plane)
             ones.append(np.concatenate(([0], np.cumsum(counts))).astype(np.uint32))
-            ids = np.concatenate((ids[~set_], ids[set_]))
+            ids = np.concatenate((np.compress(~set_, ids), np.compress(set_, ids)))
         return cls(len(ids), planes, ones)
 
     def _ones_before(self, level: int, position: int) -> int:
@@ -103,8 +103,9 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             set_ = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             below, out = out, np.empty_like(out)
-            out[~set_] = below[: self.zeros[level]]
-            out[set_] = below[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
+            # Lists of places are several times faster than masks where bits change often.
+            out[np.flatnonzero(~set_)] = below[: self.zeros[level]]
+            out[np.flatnonzero(set_)] = below[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
         return out
 
 

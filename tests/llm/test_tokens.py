@@ -28,6 +28,15 @@ def test_ids_equal_the_librarys(name, texts):
     assert [np.frombuffer(encoder.encode(t), np.uint32).tolist() for t in texts] == library_ids(name, texts)
 
 
+def test_words_of_plain_letters_need_no_cutting():
+    encoder = encoding.TextEncoder(encoding.read_tokenizer(tokenizer("word_bpe_49k.json")))
+    cut = []
+    encoder.words = lambda text: cut.append(text) or [text]
+    text = "Some plain words Undeinchheitie"
+    assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == library_ids("word_bpe_49k.json", [text])[0]
+    assert cut == []
+
+
 def test_backtracking_and_decoding_equal_the_librarys(spark, texts):
     name = "word_bpe_49k.json"
     docs = table(spark, texts)
