@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.contracts import MEASURE_NAMES
+from pricelake.contracts import MEASURE_NAMES, RATE_NAMES
 from pricelake.functions.measures import cast_measure
 from pricelake.operators.reshape import with_position
-from pricelake.plans.bronze import checked_layout, later_lines
+from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, checked_layout, later_lines, pos_col
 from pricelake.plans.series import parsed_measures, series_long
 from pricelake.sources.landing import Landing, unique_lines
 
@@ -79,3 +79,15 @@ def test_the_jvm_compiles_the_code_that_parses_all_measures(spark):
     assert sizes and max(sizes) < 8000  # longer methods are only interpreted
     assert parsed.columns == MEASURE_NAMES
     assert sorted(r[1] for r in parsed.collect()) == [1000.5, 11000.5, 21000.5]
+
+
+def test_one_expression_binds_all_cells_of_a_line(spark):
+    positions = [F.lit(i).alias(pos_col(n)) for i, n in enumerate(STORED_COLUMNS, 1)]
+    files = spark.range(2).select(F.col("id").alias("delivery_id"), F.when(F.col("id") == 0, "venda").otherwise("aluguel").alias("market"), *positions)
+    line = ";".join(f"cell {i}" for i in range(1, len(STORED_COLUMNS) + 1))
+    lines = spark.range(2).select(F.col("id").alias("delivery_id"), F.concat(F.lit(line), F.lit(";")).alias("line"))
+    bound = bind_lines(lines, files, STORED_COLUMNS)
+    assert bound._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    sale, rent = bound.orderBy("delivery_id").select(*STORED_COLUMNS).collect()
+    assert list(rent) == line.split(";")
+    assert [n for n in STORED_COLUMNS if sale[n] is None] == RATE_NAMES
