@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelake.contracts import MEASURE_NAMES, RATE_NAMES
-from pricelake.functions.measures import cast_measure
+from pricelake.functions.measures import cast_measure, parse_numbers
 from pricelake.operators.reshape import with_position
-from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, checked_layout, later_lines, pos_col
+from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, checked_layout, file_layout, later_lines, pos_col
 from pricelake.plans.series import parsed_measures, series_long
 from pricelake.sources.landing import Landing, unique_lines
 
@@ -91,3 +91,27 @@ def test_one_expression_binds_all_cells_of_a_line(spark):
     sale, rent = bound.orderBy("delivery_id").select(*STORED_COLUMNS).collect()
     assert list(rent) == line.split(";")
     assert [n for n in STORED_COLUMNS if sale[n] is None] == RATE_NAMES
+
+
+def test_headers_are_matched_where_their_lines_are_read(spark):
+    stamp = "timestamp_ntz'2024-01-01 00:00:00'"
+    feeds = spark.sql("SELECT 1L feed_id, 'sp' city_code, 'São Paulo' city_name, 'venda' market, 'sp' landing_dir, '' file_style, '' label_separator, '.' thousands_mark")
+    listing = spark.sql(f"SELECT 7L delivery_id, 1L feed_id, 'sp/sp_venda.csv' path, 9L size_bytes, {stamp} modified_at, {stamp} listed_at")
+    header = "\ufeffDATA; Número-Índice Total ;Outra ;Data;Numero-indice 1D"
+    lines = spark.createDataFrame([(7, "sp/sp_venda.csv", 1, header)] * 2, "delivery_id long, path string, line_no int, line string")
+    layout = file_layout(Landing(feeds, listing, lines))
+    (row,) = layout.collect()
+    assert [row["n_fields"], row["pos_data"], row["pos_numero_indice_total"], row["pos_numero_indice_1D"], row["pos_numero_indice_2D"]] == [5, 1, 2, 5, None]
+    assert (row["duplicated"], row["unknown"], len(row["missing"])) == (["data"], ["Outra"], 18)
+    plan = layout._jdf.queryExecution().executedPlan().toString()
+    matching = plan[plan.index("translate(") :]
+    assert "Exchange" not in matching[: matching.index("Scan")]
+
+
+def test_cells_of_a_line_are_parsed_as_each_alone(spark):
+    texts = ["", ".", "-", "1,5", " 2,5\t", "1.234,5", "+,5", "5,", "1e5", "NaN", "1d", "1 2", "--1", "1\n", "１", None]
+    lines = spark.createDataFrame([([a, b], mark) for a in texts for b in ("3", "x") for mark in (".", None)], "cells array<string>, mark string")
+    alone = F.array(*[cast_measure(F.col("cells")[i], F.col("mark")) for i in range(2)])
+    both = lines.select(parse_numbers(F.col("cells"), F.col("mark")).alias("line"), alone.alias("alone")).collect()
+    assert [r["line"] for r in both] == [r["alone"] for r in both]
+    assert [1.5, 3.0] in [r["line"] for r in both]
