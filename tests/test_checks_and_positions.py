@@ -9,6 +9,7 @@ from pricelake.contracts import MEASURE_NAMES, RATE_NAMES
 from pricelake.functions.measures import cast_measure, parse_numbers
 from pricelake.operators.reshape import with_position
 from pricelake.plans.bronze import STORED_COLUMNS, bind_lines, checked_layout, file_layout, later_lines, pos_col
+from pricelake.plans.pipeline import current_bronze
 from pricelake.plans.series import parsed_measures, series_long
 from pricelake.sources.landing import Landing, unique_lines
 
@@ -115,3 +116,12 @@ def test_cells_of_a_line_are_parsed_as_each_alone(spark):
     both = lines.select(parse_numbers(F.col("cells"), F.col("mark")).alias("line"), alone.alias("alone")).collect()
     assert [r["line"] for r in both] == [r["alone"] for r in both]
     assert [1.5, 3.0] in [r["line"] for r in both]
+
+
+def test_older_bronze_rows_are_dropped_before_rows_are_moved(spark):
+    rows = [(1, 7, 2, "2024-01-01", "março, 2020", "old"), (1, 8, 2, "2024-02-01", "Marco/2020", "new"), (1, 8, 3, "2024-02-01", "total", "none")]
+    bronze = spark.createDataFrame(rows, "feed_id long, delivery_id long, line_no int, modified_at string, data string, cell string")
+    current = current_bronze(bronze, "cell")
+    assert [(str(r["period"]), r["cell"]) for r in current.collect()] == [("2020-03-01", "new")]
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"feed_id"} and "partial_max_by" in plan
